@@ -17,7 +17,8 @@ def data_root() -> str:
 
 
 def scale_dir(sf: str) -> str:
-    return os.path.join(data_root(), f"sf{sf}")
+    """Folder of one scale ("0.001", "0.01", "0.1") or of the odd-rows copy ("odd")."""
+    return os.path.join(data_root(), sf if sf == "odd" else f"sf{sf}")
 
 
 @pytest.fixture(scope="session")
