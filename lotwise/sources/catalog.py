@@ -58,10 +58,11 @@ def append_table(df: DataFrame, name: str, path: str, fmt: str = "parquet",
            .partitionBy(batch_column).save(path))
     else:
         df.write.format(fmt).mode("append").save(path)
-    if spark.catalog.tableExists(name):
-        spark.sql(f"REFRESH TABLE {quote_name(name)}")
-    else:
+    if not spark.catalog.tableExists(name):
         spark.sql(f"CREATE TABLE {quote_name(name)} USING {fmt} LOCATION '{path}'")
+    if batch_column:
+        spark.sql(f"ALTER TABLE {quote_name(name)} RECOVER PARTITIONS")
+    spark.sql(f"REFRESH TABLE {quote_name(name)}")
 
 
 def register_table(spark: SparkSession, database: str, table: str, path: str,
