@@ -14,15 +14,18 @@ from lotwise.operators import cleaning
 from lotwise.plans.lake import Lake, open_lake
 from lotwise.sources.tables import CAR_LISTINGS, read_table
 
-# DuckDB statements over the raw tables that state what the cleaning jobs return.
-SILVER_LISTINGS_SQL = r"""
+def silver_listings_sql(extra: str = "", alias: str = "") -> str:
+    """DuckDB statement for silver over ``car_listings``; ``extra AS alias`` is added at the end."""
+    tail = f", {extra} AS {alias}" if extra else ""
+    out = f", {alias}" if extra else ""
+    return rf"""
 WITH parsed AS (
   SELECT Model, Make, YOM, Color, Used, Transmission,
          TRY_CAST(regexp_extract(regexp_replace(Mileage, 'Unavailable', '0', 'g'),
                                  '^\s*([+-]?\d+)(\.\d*)?\s*$', 1) AS INTEGER) AS Mileage,
          Price,
          CASE WHEN strpos(Location, ',') > 0 THEN string_split(Location, ',')[2] END AS Area,
-         string_split(Location, ',')[1] AS City
+         string_split(Location, ',')[1] AS City{tail}
   FROM car_listings
 ), keyed AS (
   SELECT *, sha256(Model || Make || CAST(YOM AS VARCHAR) || Color || Used || Transmission
@@ -33,10 +36,14 @@ SELECT Model, Make, YOM,
        CASE WHEN Color IN ('White', 'Black', 'Silver', 'Pearl', 'Red', 'Blue', 'Gray', 'Burgandy',
                            'Gold', 'Purple', 'Brown', 'Green', 'Orange', 'Yellow', 'Beige', 'Pink')
             THEN Color ELSE 'Other' END AS Color,
-       Used, Transmission, Mileage, Price, Area, City, uid
+       Used, Transmission, Mileage, Price, Area, City, uid{out}
 FROM keyed WHERE uid IS NOT NULL
 """
 
+
+# DuckDB statements over the raw tables that state what the cleaning jobs return.
+SILVER_LISTINGS_SQL = silver_listings_sql()
+
 GOLD_LISTINGS_SQL = f"""
 SELECT Model, Make, YOM, Color, Used, Transmission, Mileage, Price, Area, City
 FROM ({SILVER_LISTINGS_SQL}) AS silver
