@@ -141,10 +141,13 @@ def promotion_gate(spark: SparkSession, root: str) -> DataFrame:
     return filled.withColumn("ready", ready)
 
 
-def validation_results(spark: SparkSession, root: str) -> DataFrame:
-    """One row per (model, version text) named by a staging-relevant event, with its four checks."""
-    events = R.filter_staging_events(R.parse_events(read_table(spark, root, REGISTRY_EVENTS)))
-    named = events.select("model_name", "version").distinct()
+def validate_versions(spark: SparkSession, root: str, named: DataFrame) -> DataFrame:
+    """Checks for (model_name, version text) pairs: exists, predicts and the three audit flags.
+
+    A version exists when model_versions holds the name and a version whose
+    plain decimal text equals the given text. Scoring covers only the versions
+    named, each over every silver row.
+    """
     versions = read_table(spark, root, MODEL_VERSIONS).select(
         "model_name", F.col("version").alias("version_number")
     ).distinct()
@@ -153,7 +156,14 @@ def validation_results(spark: SparkSession, root: str) -> DataFrame:
         (named["model_name"] == versions["model_name"]) & (versions["version_number"].cast("string") == named["version"]),
         "left",
     ).select(named["model_name"], named["version"], versions["version_number"])
-    checks = version_predicts(spark, root).join(_audits(spark, root), ["model_name", "version"], "full") \
+    wanted = matched.where(F.col("version_number").isNotNull()).select(
+        "model_name", F.col("version_number").alias("version")).distinct()
+    weights = _weights(spark, root).join(wanted, ["model_name", "version"], "left_semi")
+    sums = linear.version_error_sums(silver_listings(spark, root), weights)
+    predicts = wanted.join(sums.select("model_name", "version", "non_finite"), ["model_name", "version"], "left") \
+        .select("model_name", "version",
+                F.when(F.coalesce(F.col("non_finite") == 0, F.lit(False)), 1).otherwise(0).alias("predicts"))
+    checks = predicts.join(_audits(spark, root), ["model_name", "version"], "left") \
         .withColumnRenamed("version", "version_number")
     out = matched.join(checks, ["model_name", "version_number"], "left")
     return out.select(
@@ -162,6 +172,12 @@ def validation_results(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def validation_results(spark: SparkSession, root: str) -> DataFrame:
+    """One row per (model, version text) named by a staging-relevant event, with its four checks."""
+    events = R.filter_staging_events(R.parse_events(read_table(spark, root, REGISTRY_EVENTS)))
+    return validate_versions(spark, root, events.select("model_name", "version").distinct())
+
+
 def tag_versions(lake: Lake, results: DataFrame) -> DataFrame:
     """Store the checks of existing versions as the version tags table; unknown versions are reported."""
     lake.overwrite(results.where(~F.col("exists")).select("model_name", "version"), "unknown_version_events")
