@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lotwise.plans.lake import Lake, open_lake
 from lotwise.sources import exports as X
 from lotwise.sources.catalog import register_table
+from lotwise.sources.files import list_files
 from lotwise.sources.tables import LANDED_FILES, read_table
 
 ARCHIVE_TABLE = "landed_archive"
@@ -25,13 +26,9 @@ def landed_files(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, LANDED_FILES)
 
 
-def read_landing_folder(spark, folder: str) -> DataFrame:
+def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every file under a landing folder, nested folders included, as (path, modification_time, length, content)."""
-    return (
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-        .select("path", F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
-                "length", "content")
-    )
+    return list_files(spark, folder)
 
 
 def archive_files(lake: Lake, files: DataFrame) -> DataFrame:
