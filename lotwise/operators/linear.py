@@ -4,8 +4,10 @@ A version's prediction is its intercept, plus weight x value for each numeric
 term (its fill value when the value is null), plus the weight of the matching
 level of each categorical term. Inputs are bound by column name.
 
-* ``score_version`` scores rows with one version: the level tables are joined
-  map-side (broadcast after their size is checked), so scoring adds no shuffle.
+* ``score_version`` scores rows with one version. The version's level table is
+  counted first: a vocabulary-sized table becomes one map lookup per term inside
+  the projection; a larger one is broadcast, and only beyond that limit joined
+  by shuffle. Scoring adds no shuffle in the first two cases.
 * ``version_error_sums`` measures many versions over the same rows in one scan:
   each Arrow batch is scored against every version as a matrix and reduced to
   per-version sums before anything leaves the task.
@@ -24,7 +26,9 @@ from lotwise.functions import listing as L
 
 VERSION_KEYS = ["model_name", "version"]
 INTERCEPT = "intercept"
-# Level tables up to this many rows are broadcast to every task.
+# A version's categorical levels up to this many are inlined as map lookups in the
+# projection; up to BROADCAST_LEVEL_ROWS they are broadcast; beyond, joined by shuffle.
+INLINE_LEVELS = 20_000
 BROADCAST_LEVEL_ROWS = 2_000_000
 # Dense version x level cells shipped to tasks in one pass of the multi-version scorer.
 MAX_CELLS_PER_PASS = 20_000_000
@@ -52,10 +56,6 @@ def numeric_terms(weights: DataFrame, numeric: Sequence[str] = L.NUMERIC_FEATURE
     return terms
 
 
-def _maybe_broadcast(df: DataFrame, limit: int = BROADCAST_LEVEL_ROWS) -> DataFrame:
-    return F.broadcast(df) if df.count() <= limit else df
-
-
 def contribution_columns(rows: DataFrame, weights: DataFrame, prefix: str = "c_",
                          numeric: Sequence[str] = L.NUMERIC_FEATURES,
                          categorical: Sequence[str] = L.CATEGORICAL_FEATURES) -> tuple[DataFrame, float]:
@@ -75,10 +75,21 @@ def contribution_columns(rows: DataFrame, weights: DataFrame, prefix: str = "c_"
         if fill is not None:
             value = F.coalesce(value, F.lit(float(fill)))
         out = out.withColumn(f"{prefix}{col}", F.coalesce(value * F.lit(float(weight)), F.lit(0.0)))
-    levels = weights.where(F.col("term").isin(list(categorical))).select("term", "level", "weight")
-    levels = _maybe_broadcast(levels)
+    levels = weights.where(F.col("term").isin(list(categorical)) & F.col("level").isNotNull()).select(
+        "term", "level", "weight")
+    count = levels.count()
+    if count <= INLINE_LEVELS:
+        by_term: dict[str, list] = {c: [] for c in categorical}
+        for r in levels.collect():
+            by_term[r["term"]] += [F.lit(r["level"]), F.lit(float(r["weight"]))]
+        for col in categorical:
+            pairs = by_term[col]
+            looked_up = F.create_map(*pairs)[F.col(col)] if pairs else F.lit(None).cast("double")
+            out = out.withColumn(f"{prefix}{col}", F.coalesce(looked_up, F.lit(0.0)))
+        return out, intercept
+    table_source = F.broadcast(levels) if count <= BROADCAST_LEVEL_ROWS else levels
     for col in categorical:
-        table = levels.where(F.col("term") == col).select(
+        table = table_source.where(F.col("term") == col).select(
             F.col("level").alias(f"_lvl_{col}"), F.col("weight").alias(f"{prefix}{col}")
         )
         out = out.join(table, out[col] == table[f"_lvl_{col}"], "left").drop(f"_lvl_{col}")
