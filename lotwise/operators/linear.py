@@ -112,6 +112,21 @@ def score_version(rows: DataFrame, weights: DataFrame, model_name: str, version:
     )
 
 
+def with_prediction(rows: DataFrame, weights: DataFrame, model_name: str, version: int,
+                    out: str) -> DataFrame:
+    """``rows`` plus one column ``out`` holding the price predicted by one version.
+
+    Several calls on the same frame score several versions within one scan.
+    """
+    one = clean_weights(weights).where(_version_filter(model_name, version))
+    prefix = f"_{out}_"
+    scored, intercept = contribution_columns(rows, one, prefix=prefix)
+    total = F.lit(intercept)
+    for col in L.MODEL_FEATURES:
+        total = total + F.col(f"{prefix}{col}")
+    return scored.select(*rows.columns, total.alias(out))
+
+
 def default_version(weights: DataFrame, model_name: str) -> int | None:
     """Highest version of ``model_name`` that has exported weights."""
     row = weights.where(F.col("model_name") == model_name).agg(F.max("version")).first()
