@@ -4,10 +4,12 @@ A version's prediction is its intercept, plus weight x value for each numeric
 term (its fill value when the value is null), plus the weight of the matching
 level of each categorical term. Inputs are bound by column name.
 
-* ``score_version`` scores rows with one version. The version's level table is
-  counted first: a vocabulary-sized table becomes one map lookup per term inside
-  the projection; a larger one is broadcast, and only beyond that limit joined
-  by shuffle. Scoring adds no shuffle in the first two cases.
+* ``score_version`` scores rows with one version. The version's levels are
+  counted per term first: a term with a handful of levels becomes a map lookup
+  inside the projection (a literal map is searched key by key, so only small
+  ones are inlined); the other terms' levels are broadcast when their total is
+  bounded, and only beyond that limit joined by shuffle. Scoring adds no
+  shuffle in the first two cases.
 * ``version_error_sums`` measures many versions over the same rows in one scan:
   each Arrow batch is scored against every version as a matrix and reduced to
   per-version sums before anything leaves the task.
@@ -26,9 +28,10 @@ from lotwise.functions import listing as L
 
 VERSION_KEYS = ["model_name", "version"]
 INTERCEPT = "intercept"
-# A version's categorical levels up to this many are inlined as map lookups in the
-# projection; up to BROADCAST_LEVEL_ROWS they are broadcast; beyond, joined by shuffle.
-INLINE_LEVELS = 20_000
+# A categorical term with at most this many levels is inlined as a map lookup in the
+# projection. The other terms' levels, up to BROADCAST_LEVEL_ROWS in total, are
+# broadcast; beyond, joined by shuffle.
+INLINE_LEVELS = 64
 BROADCAST_LEVEL_ROWS = 2_000_000
 # Dense version x level cells shipped to tasks in one pass of the multi-version scorer.
 MAX_CELLS_PER_PASS = 20_000_000
@@ -77,18 +80,23 @@ def contribution_columns(rows: DataFrame, weights: DataFrame, prefix: str = "c_"
         out = out.withColumn(f"{prefix}{col}", F.coalesce(value * F.lit(float(weight)), F.lit(0.0)))
     levels = weights.where(F.col("term").isin(list(categorical)) & F.col("level").isNotNull()).select(
         "term", "level", "weight")
-    count = levels.count()
-    if count <= INLINE_LEVELS:
-        by_term: dict[str, list] = {c: [] for c in categorical}
-        for r in levels.collect():
+    sizes = {r["term"]: r["n"] for r in levels.groupBy("term").agg(F.count(F.lit(1)).alias("n")).collect()}
+    inline = [c for c in categorical if sizes.get(c, 0) <= INLINE_LEVELS]
+    joined = [c for c in categorical if c not in inline]
+    by_term: dict[str, list] = {c: [] for c in inline}
+    if any(sizes.get(c, 0) for c in inline):
+        for r in levels.where(F.col("term").isin(inline)).collect():
             by_term[r["term"]] += [F.lit(r["level"]), F.lit(float(r["weight"]))]
-        for col in categorical:
-            pairs = by_term[col]
-            looked_up = F.create_map(*pairs)[F.col(col)] if pairs else F.lit(None).cast("double")
-            out = out.withColumn(f"{prefix}{col}", F.coalesce(looked_up, F.lit(0.0)))
+    for col in inline:
+        pairs = by_term[col]
+        looked_up = F.create_map(*pairs)[F.col(col)] if pairs else F.lit(None).cast("double")
+        out = out.withColumn(f"{prefix}{col}", F.coalesce(looked_up, F.lit(0.0)))
+    if not joined:
         return out, intercept
-    table_source = F.broadcast(levels) if count <= BROADCAST_LEVEL_ROWS else levels
-    for col in categorical:
+    large = levels.where(F.col("term").isin(joined))
+    total = sum(sizes[c] for c in joined)
+    table_source = F.broadcast(large) if total <= BROADCAST_LEVEL_ROWS else large
+    for col in joined:
         table = table_source.where(F.col("term") == col).select(
             F.col("level").alias(f"_lvl_{col}"), F.col("weight").alias(f"{prefix}{col}")
         )

@@ -47,3 +47,16 @@ def test_attributions_add_up_to_prediction_gap(spark):
                                           F.col("predictions"))
     worst = gap.agg(F.max(F.abs("d") / F.greatest(F.abs("predictions"), F.lit(1.0)))).first()[0]
     assert worst < 1e-6
+
+
+def test_inline_broadcast_and_shuffled_levels_score_alike(spark, monkeypatch):
+    from conftest import rows_of
+
+    root = scale_dir("odd")
+    plans = [scoring.score_listings_by_version(spark, root)]
+    monkeypatch.setattr(scoring.linear, "INLINE_LEVELS", 0)
+    plans.append(scoring.score_listings_by_version(spark, root))
+    monkeypatch.setattr(scoring.linear, "BROADCAST_LEVEL_ROWS", 0)
+    plans.append(scoring.score_listings_by_version(spark, root))
+    results = [rows_of(p.select("uid", "predictions").collect(), digits=9) for p in plans]
+    assert results[0] and results[0] == results[1] == results[2]
