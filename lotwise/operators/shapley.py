@@ -37,8 +37,12 @@ def sampled_shapley(examples: DataFrame, background: DataFrame, predict: Callabl
     """
     features = list(features)
     m = len(features)
-    bg = background.select(*features).withColumn("_all", F.lit(0))
-    bg = number_within(bg, ["_all"], [F.xxhash64(F.lit(seed), *[F.col(f) for f in features])], name="_bidx")
+    # Rows are numbered in hash order. Copies of one row tie on the hash and on every value, so a
+    # seeded random column splits them over the range slices; which copy gets which number
+    # cannot change a result.
+    bg = background.select(*features).withColumns({"_all": F.lit(0), "_tie": F.rand(seed)})
+    order = [F.xxhash64(F.lit(seed), *[F.col(f) for f in features]), *[F.col(f) for f in features], F.col("_tie")]
+    bg = number_within(bg, ["_all"], order, name="_bidx")
     bg = bg.select((F.col("_bidx") - 1).alias("_bidx"), *[F.col(f).alias(f"_b_{f}") for f in features])
     size = bg.count()
     if size == 0:
