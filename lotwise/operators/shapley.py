@@ -43,7 +43,10 @@ def sampled_shapley(examples: DataFrame, background: DataFrame, predict: Callabl
     bg = background.select(*features).withColumns({"_all": F.lit(0), "_tie": F.rand(seed)})
     order = [F.xxhash64(F.lit(seed), *[F.col(f) for f in features]), *[F.col(f) for f in features], F.col("_tie")]
     bg = number_within(bg, ["_all"], order, name="_bidx")
+    # The numbers are fixed once in the checkpoint, so the count and every lookup below see the
+    # same numbering even when a lost task is recomputed.
     bg = bg.select((F.col("_bidx") - 1).alias("_bidx"), *[F.col(f).alias(f"_b_{f}") for f in features])
+    bg = bg.checkpoint(eager=True)
     size = bg.count()
     if size == 0:
         raise ValueError("empty background sample")
