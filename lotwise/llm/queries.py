@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ from lotwise.llm.chat import read_trainable, read_turns, reply_examples
 from lotwise.llm.contamination import find_passages
 from lotwise.llm.line_dedup import remove_repeated_lines
 from lotwise.llm.line_quality import judge_lines, train_line_model
+from lotwise.llm.packing import pack, tokenize_pieces
+from lotwise.llm.repeated_passages import remove_repeated_passages
+from lotwise.llm.similar import group_similar
 from lotwise.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity
 from lotwise.llm.url_rules import judge_urls, mine_rules
 from lotwise.llm.warc import read_archive, write_archive
@@ -101,3 +106,20 @@ def _control_strings_turn(turns: DataFrame) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All documents, without lines that repeat an earlier one but for an edit."""
     return remove_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's tokens go in training sequences; the tokenizer lies in $TOKENIZER_DIR."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack(tokenize_pieces(_table(spark, folder, "documents"), tokenizer))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 percent of their four-word sequences."""
+    return group_similar(_table(spark, folder, "documents"), width=4, percent=85)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document stands elsewhere too, in passages of 200 bytes or more."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return remove_repeated_passages(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -199,27 +199,38 @@ def _find(known: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return place, known[place] == words
 
 
+def score_texts(texts: pa.Array, model: ToxicityModel) -> tuple[np.ndarray, pa.Array]:
+    """The score of each text, and the byte ranges of its sentences that are toxic by themselves."""
+    found = read_sentences(texts)
+    sentence, part = _sentence_parts(found, model.parts)
+    z = model.bias + np.bincount(sentence, model.weights[part], len(found.filled))
+    total = np.concatenate(([0.0], np.cumsum(np.where(found.filled, np.logaddexp(0, z), 0))))[found.first]
+    bad = found.filled & (z > 0)
+    text = np.repeat(np.arange(len(texts)), np.diff(found.first))[bad]
+    begin = found.starts[found.first[:-1]][text]
+    spans = pa.StructArray.from_arrays(
+        [pa.array(found.starts[:-1][bad] - begin), pa.array(found.starts[1:][bad] - begin)], names=["start", "end"])
+    offsets = np.concatenate(([0], np.cumsum(per_text(bad, found.first)))).astype(np.int32)
+    return np.clip(-np.expm1(-np.diff(total)), 0, 1), pa.ListArray.from_arrays(offsets, spans)
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score`` and ``offending``: byte ranges of the sentences that are toxic by themselves."""
+    """``score`` of each document, and its ``offending`` sentences."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):
-            texts = text_column(batch, "text")
-            found = read_sentences(texts)
-            sentence, part = _sentence_parts(found, model.parts)
-            z = model.bias + np.bincount(sentence, model.weights[part], len(found.filled))
-            softplus = np.where(found.filled, np.logaddexp(0, z), 0)
-            total = np.concatenate(([0.0], np.cumsum(softplus)))[found.first]
-            bad = found.filled & (z > 0)
-            text = np.repeat(np.arange(len(texts)), np.diff(found.first))[bad]
-            begin = found.starts[found.first[:-1]][text]
-            spans = pa.StructArray.from_arrays(
-                [pa.array(found.starts[:-1][bad] - begin), pa.array(found.starts[1:][bad] - begin)], names=["start", "end"])
-            offsets = np.concatenate(([0], np.cumsum(per_text(bad, found.first)))).astype(np.int32)
-            yield pa.record_batch(
-                [batch.column(0), pa.array(np.clip(-np.expm1(-np.diff(total)), 0, 1)), pa.ListArray.from_arrays(offsets, spans)],
-                names=["doc_id", "score", "offending"])
+            yield pa.record_batch([batch.column(0), *score_texts(text_column(batch, "text"), model)], names=["doc_id", "score", "offending"])
 
     return docs.select("doc_id", "text").mapInArrow(
         score, f"doc_id {id_type}, score double, offending array<struct<start: long, end: long>>")
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """The documents that score below the threshold, with all their columns."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches, "text"):
+            yield batch.filter(pa.array(score_texts(text_column(batch, "text"), model)[0] < threshold))
+
+    return docs.mapInArrow(keep, docs.schema)
