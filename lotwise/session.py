@@ -14,9 +14,10 @@ from pyspark.sql import SparkSession
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job state, read from the session."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and (own := spark.sparkContext.getCheckpointDir()):
+        # Spark adds a folder of its own for each session; tables must outlive the session.
+        root = own.rstrip("/").rpartition("/")[0]
     if not root:
         # The warehouse folder is the other location a cluster names for shared data.
         root = spark.conf.get("spark.sql.warehouse.dir", None)

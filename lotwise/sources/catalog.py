@@ -43,15 +43,26 @@ def overwrite_table(df: DataFrame, name: str, path: str, fmt: str = "parquet",
         spark.sql(f"ALTER TABLE {quote_name(name)} SET TBLPROPERTIES ({assignments})")
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """The folder that an existing table reads."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_name(name)}").where("col_name = 'Location'")
+    return rows.first()["data_type"]
+
+
 def append_table(df: DataFrame, name: str, path: str, fmt: str = "parquet",
                  batch_column: str | None = None) -> None:
-    """Append rows to a table bound to ``path``, creating it on first use.
+    """Append rows to a table, creating it on ``path`` on first use.
+
+    An existing table is written where it already lies, whatever ``path`` says, so rows
+    appended by a later session are read with the earlier ones.
 
     With ``batch_column`` the rows are written as partitions of that column and
     only the partitions present in ``df`` are replaced: rerunning a batch after a
     failure replaces it instead of adding it twice.
     """
     spark = df.sparkSession
+    if spark.catalog.tableExists(name):
+        path = table_location(spark, name)
     if batch_column:
         (df.write.format(fmt).mode("overwrite")
            .option("partitionOverwriteMode", "dynamic")
