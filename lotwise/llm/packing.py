@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotwise.llm.words import SPACED_CASED, blocks, split_words, text_column
+from lotwise.llm.words import SPACED, SPACED_CASED, WHITE_SPACE, blocks, split_words, text_bytes, text_column
 
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 0
@@ -59,6 +59,33 @@ def _word_tokens(vocabulary: pa.Array, tokenizer_file: str, tokenizer: object) -
     return np.fromiter(chain.from_iterable(tokens), np.uint32, first[-1]), first
 
 
+_TRAILING = np.isin(np.arange(256), list(b".,!?*#$%&;:"))
+_LETTERS = np.array([b < 128 and chr(b).isalnum() for b in range(256)])
+
+
+def _fewer_words(texts: pa.Array) -> tuple[pa.Array, bytes]:
+    """Texts with a space before punctuation that ends a word, and the table to split them with.
+
+    Neither that space nor lower case changes a token, but both make words recur. Upper
+    case stays where it could matter: near control tokens and combining accents.
+    """
+    data, starts = text_bytes(texts)
+    if not len(data):
+        return texts, SPACED
+    raw = data.tobytes()
+    plain = not any(mark in raw for mark in (b"<|", b"\xcc", b"\xcd"))
+    trailing = _TRAILING[data]
+    begins = np.flatnonzero(trailing[1:] & ~trailing[:-1]) + 1
+    begins = begins[_LETTERS[data[begins - 1]]]
+    ends = np.append(np.flatnonzero(~trailing), len(data))  # what follows each run of punctuation
+    after = ends[np.searchsorted(ends, begins)]
+    closes = np.isin(np.append(data, 32)[after], list(WHITE_SPACE))
+    at = begins[closes]
+    moved = starts + np.searchsorted(at, starts, side="left")
+    spaced = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(moved.tobytes()), pa.py_buffer(np.insert(data, at, 32).tobytes()))
+    return spaced, SPACED if plain else SPACED_CASED
+
+
 def tokenize_pieces(docs: DataFrame, tokenizer_file: str, most: int = SEQUENCE_TOKENS) -> DataFrame:
     """Tokens of every document, cut into pieces of at most ``most``; tokens are returned as a checksum.
 
@@ -72,7 +99,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, most: int = SEQUENCE_T
 
         tokenizer = Tokenizer.from_file(tokenizer_file)
         for batch in blocks(batches, "text"):
-            words = split_words(text_column(batch, "text"), SPACED_CASED)
+            words = split_words(*_fewer_words(text_column(batch, "text")))
             vocabulary, first = _word_tokens(words.vocabulary, tokenizer_file, tokenizer)
             word = np.insert(words.codes, words.first[1:], len(words.vocabulary))
             begin, length = first[word], np.diff(first)[word]
