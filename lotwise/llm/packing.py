@@ -40,7 +40,7 @@ GROUPS = 40
 _ROWS_PER_WINDOW = 1_000_000
 _LEAST_WINDOWS = 16
 #: Words whose tokens a worker remembers between blocks.
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_WORDS = 800_000
 
 _remembered: dict[str, dict[str, list[int]]] = {}
 
@@ -53,7 +53,11 @@ def _word_tokens(vocabulary: pa.Array, tokenizer_file: str, tokenizer: object) -
     if len(known) + len(new) > _REMEMBERED_WORDS:
         known.clear()
         new = words
-    known.update(zip(new, (e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+    # Lower-case ASCII letters are one piece as they stand, so the model alone will do.
+    simple = {w for w in new if w.isascii() and w.isalpha() and w.islower()}
+    known.update((w, [t.id for t in tokenizer.model.tokenize(w)]) for w in simple)
+    others = [w for w in new if w not in simple]
+    known.update(zip(others, (e.ids for e in tokenizer.encode_batch_fast(others, add_special_tokens=False))))
     tokens = [known[w] for w in words] + [[END_TOKEN]]
     first = np.concatenate(([0], np.cumsum(np.fromiter(map(len, tokens), np.int64, len(tokens)))))
     return np.fromiter(chain.from_iterable(tokens), np.uint32, first[-1]), first
