@@ -51,7 +51,7 @@ def _halves(line: Column) -> Column:
 def near_copies(places: DataFrame) -> DataFrame:
     """The keys of lines that have an earlier line one edit away."""
     halves = places.select("key", "line", "place", F.explode(_halves(F.col("line"))).alias("h")).select("key", "line", "place", "h.*")
-    shared = halves.groupBy("half").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low != high").select("half").checkpoint()
+    shared = halves.groupBy("half").agg(F.min("key.a").alias("low"), F.max("key.a").alias("high")).where("low != high").select("half").checkpoint()
     if shared.count() <= MAX_BROADCAST_KEYS:
         shared = F.broadcast(shared)
     lines = (
@@ -66,7 +66,7 @@ def near_copies(places: DataFrame) -> DataFrame:
     emitted = lines.select("key", "line", "place", F.explode(F.sequence(first, final)).alias("at")).select(
         "key", "place", "at", F.xxhash64(shorter).alias("variant"))
     whole = lines.select("key", "place", F.lit(0).alias("at"), F.xxhash64(F.col("line")).alias("variant"))
-    variants = emitted.union(whole).dropDuplicates(["key", "variant", "at"])
+    variants = emitted.union(whole)
 
     # At most one line for each character at each position shares a variant, so these windows stay small.
     by_variant, by_place = Window.partitionBy("variant"), Window.partitionBy("variant", "at")
