@@ -7,8 +7,8 @@ extends its prefix into the frequent tokens and indexes those as combinations of
 neighbours, which far fewer documents have in common. Every candidate pair is verified on
 the whole sets.
 
-Groups are found without comparing all pairs: each index entry first compares its documents
-with one of them. Documents that are still in different groups are then told apart by
+Groups are found without comparing all pairs: each index entry first compares each of
+its documents with one other. Documents that are still in different groups are then told apart by
 small bitmaps of their tokens, which bound how many they can share; only pairs within the
 bound are compared in full.
 
@@ -232,7 +232,7 @@ def group_similar(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MI
 
     keys = index_keys(docs, frequent, width, percent).where("doc_id is not null")
     shared = keys.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low != high").select("key")
-    entries = keys.join(shared, "key").join(copies, "doc_id", "left_anti").distinct().checkpoint()
+    entries = keys.join(shared, "key").join(copies, "doc_id", "left_anti").select("key", "doc_id").checkpoint()
 
     ids = entries.select("doc_id").distinct()
     ids = F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
@@ -242,17 +242,17 @@ def group_similar(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MI
 
     links = spark.createDataFrame([], f"a {_id_type(docs)}, b {_id_type(docs)}")
     groups = ids.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component"))
-    for by_one in (True, False):  # first compare with one document each, then whatever is still apart
+    for by_one in (True, False):  # compare each document with one other, then all that are still apart
         placed = entries.select("key", "doc_id").join(groups, F.col("doc_id") == F.col("node"), "left").select("key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
         undecided = placed.groupBy("key").agg(
             F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"),
             F.min(F.struct("doc_id", "component")).alias("first")).where("low != high").select("key", "n", "first")
         entries = placed.join(undecided, "key").checkpoint()
         if by_one:
-            pairs = entries.where("component != first.component").select(F.col("first.doc_id").alias("a"), F.col("doc_id").alias("b"))
+            pairs = entries.where("component != first.component").groupBy(F.col("doc_id").alias("b")).agg(F.min("first.doc_id").alias("a"))
         else:
             pairs = possible_pairs(entries.join(sketches, "doc_id"), percent)
-        links = links.union(verify(pairs.distinct(), sets, percent)).checkpoint()
+        links = links.union(verify(pairs.select("a", "b"), sets, percent)).checkpoint()
         groups = connected_components(links)
 
     groups = groups.withColumnRenamed("node", "original")
