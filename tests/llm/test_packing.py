@@ -1,10 +1,8 @@
 """Token pieces must equal what the tokenizer gives for whole texts, and fill sequences without gaps."""
 
-import os
 import zlib
 
 import numpy as np
-import pytest
 from tokenizers import Tokenizer
 
 from lotwise.llm.packing import pack, plan_sequences, tokenize_pieces
@@ -16,11 +14,6 @@ TEXTS = [
 ]
 
 
-@pytest.fixture(scope="module")
-def tokenizer_file():
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-
-
 def test_pieces_equal_whole_text_tokens_and_fill_sequences(spark, tokenizer_file):
     docs = spark.createDataFrame(list(enumerate(TEXTS)) + [(0, TEXTS[0])], "doc_id long, text string")
     rows = pack(tokenize_pieces(docs, tokenizer_file)).collect()
