@@ -51,7 +51,8 @@ def first_after(left: DataFrame, right: DataFrame, keys: Sequence[str], left_pos
         "_range", _range_of(F.col("_p"), bounds)
     )
     cell = [*keys, "_range"]
-    later_in_cell = Window.partitionBy(*cell).orderBy("_p").rangeBetween(1, Window.unboundedFollowing)
+    # Latest first, so that each frame only adds rows to the one before.
+    later_in_cell = Window.partitionBy(*cell).orderBy(F.desc("_p")).rangeBetween(Window.unboundedPreceding, -1)
     event = F.when(F.col("_kind") == 1, F.struct(*[F.col(c) for c in fields]))
     with_next = both.withColumn("_in_cell", F.min(event).over(later_in_cell))
     left_side = with_next.where(F.col("_kind") == 0)
@@ -63,7 +64,7 @@ def first_after(left: DataFrame, right: DataFrame, keys: Sequence[str], left_pos
         "_first", F.lit(None).cast(first_in_cell.schema["_first"].dataType)
     )
     summary = first_in_cell.unionByName(left_cells).groupBy(*cell).agg(F.min("_first").alias("_first"))
-    later_ranges = Window.partitionBy(*keys).orderBy("_range").rangeBetween(1, Window.unboundedFollowing)
+    later_ranges = Window.partitionBy(*keys).orderBy(F.desc("_range")).rangeBetween(Window.unboundedPreceding, -1)
     carried = summary.withColumn("_later", F.min("_first").over(later_ranges)).select(*cell, "_later")
     joined = left_side.join(carried, on=cell, how="left")
     result = joined.withColumn(out, F.coalesce(F.col("_in_cell"), F.col("_later")))

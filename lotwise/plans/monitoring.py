@@ -57,9 +57,9 @@ SELECT model_name, staged_version AS version FROM (
   WITH s AS ({CURRENT_STAGES_SQL})
   SELECT s.model_name, max(s.version) AS staged_version FROM s
   WHERE s.model_name = '{model_name}' AND s.stage = 'Staging'
-    AND EXISTS (SELECT 1 FROM model_weights w WHERE w.model_name = s.model_name AND w.version = s.version)
   GROUP BY s.model_name
 ) AS x
+WHERE EXISTS (SELECT 1 FROM model_weights w WHERE w.model_name = x.model_name AND w.version = x.staged_version)
 """
 
 

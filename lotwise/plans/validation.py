@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,10 +31,12 @@ SCORED_COLUMNS = [
 ]
 
 _STAGED_BASELINE_SQL = f"""
-SELECT s.model_name, max(s.version) AS version FROM ({CURRENT_STAGES_SQL}) AS s
-WHERE s.model_name = '{BASELINE_MODEL}' AND s.stage = 'Staging'
-  AND EXISTS (SELECT 1 FROM model_weights w WHERE w.model_name = s.model_name AND w.version = s.version)
-GROUP BY s.model_name
+SELECT x.model_name, x.version FROM (
+  SELECT s.model_name, max(s.version) AS version FROM ({CURRENT_STAGES_SQL}) AS s
+  WHERE s.model_name = '{BASELINE_MODEL}' AND s.stage = 'Staging'
+  GROUP BY s.model_name
+) AS x
+WHERE EXISTS (SELECT 1 FROM model_weights w WHERE w.model_name = x.model_name AND w.version = x.version)
 """
 
 _CHAMPION_CHALLENGER_VERSIONS_SQL = f"""
@@ -189,15 +193,14 @@ def validate_model_version(spark: SparkSession, root: str) -> DataFrame:
 
 
 def staged_version(spark: SparkSession, root: str, model_name: str = BASELINE_MODEL) -> int | None:
-    """The version a lookup of ``model_name`` by stage Staging returns, if it has weights."""
-    stages = current_model_stages(spark, root)
-    weights = linear.versions_with_weights(_weights(spark, root))
-    row = (
-        stages.where((F.col("model_name") == model_name) & (F.col("stage") == R.STAGING))
-        .join(weights, ["model_name", "version"], "left_semi")
-        .agg(F.max("version"))
-        .first()
+    """The highest version in Staging; None if there is none, or if that one has no weights to score with."""
+    highest = (
+        current_model_stages(spark, root)
+        .where((F.col("model_name") == model_name) & (F.col("stage") == R.STAGING))
+        .groupBy("model_name").agg(F.max("version").alias("version"))
     )
+    weights = linear.versions_with_weights(_weights(spark, root))
+    row = highest.join(weights, ["model_name", "version"], "left_semi").select("version").first()
     return None if row is None else row[0]
 
 
@@ -223,7 +226,10 @@ def append_predictions(lake: Lake, scored: DataFrame, run_id: str) -> DataFrame:
 
 def batch_score_staged_model(spark: SparkSession, root: str, model_name: str = BASELINE_MODEL,
                              run_id: str | None = None) -> DataFrame:
-    """Resolve the Staging version, score the feature table, append the rows to the predictions log."""
+    """Resolve the Staging version, score the feature table, append the rows to the predictions log.
+
+    Each call is a run of its own; pass the ``run_id`` of an interrupted run to replace its rows.
+    """
     version = staged_version(spark, root, model_name)
     scored = staged_scores(spark, root, model_name)
     if version is None:
@@ -231,7 +237,7 @@ def batch_score_staged_model(spark: SparkSession, root: str, model_name: str = B
     missing = [c for c in L.MODEL_FEATURES if c not in scored.columns]
     if missing:
         raise ValueError(f"inputs missing from the signature: {missing}")
-    return append_predictions(open_lake(spark), scored, run_id or f"{model_name}-v{version}")
+    return append_predictions(open_lake(spark), scored, run_id or uuid.uuid4().hex)
 
 
 def dashboard_price_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -39,6 +39,7 @@ _DECODED_SCHEMA = (
     "Mileage STRING, Price STRING, Location STRING, source_path STRING, "
     "file_status STRING, file_rows STRING"
 )
+_LONE_CR = re.compile(r"\r(?!\n)")
 _WHOLE = re.compile(r"^[+-]?\d+$")
 
 
@@ -58,7 +59,11 @@ def csv_records(path: str, content: bytes) -> list[dict]:
     text = bytes(content).decode("utf-8", errors="replace")
     if text.startswith("﻿"):
         text = text[1:]
-    reader = csv.reader(io.StringIO(text, newline=""))
+    # Only LF and CRLF end a line; the parser would stop at a CR by itself, so another character stands for it.
+    stand_in = next(c for c in map(chr, range(0xE000, 0xF900)) if c not in text)
+    text = _LONE_CR.sub(stand_in, text)
+    csv.field_size_limit(max(csv.field_size_limit(), len(text) + 1))
+    reader = ([f.replace(stand_in, "\r") for f in fields] for fields in csv.reader(io.StringIO(text, newline="\n")))
     header = next(reader, None)
     out = []
     if header is not None:

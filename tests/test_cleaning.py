@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import assert_same_rows, duck_views, scale_dir
+from table_helpers import assert_same_rows, duck_views, scale_dir
 from lotwise.plans import listings
 
 

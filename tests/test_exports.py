@@ -125,7 +125,7 @@ def test_parquet_exports_with_drifting_types(spark):
 
 @pytest.mark.parametrize("sf", ["0.01", "0.1"])
 def test_audit_and_ingest_agree_on_landed_files(spark, sf):
-    from conftest import scale_dir
+    from table_helpers import scale_dir
 
     root = scale_dir(sf)
     audit = {r.path: r for r in ingest.landed_file_audit(spark, root).collect()}

@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import assert_same_rows, duck_views, rows_of, scale_dir
+from table_helpers import assert_same_rows, duck_views, rows_of, scale_dir
 from lotwise.plans import monitoring
 
 WEIGHTS_SCHEMA = "model_name STRING, version INT, term STRING, level STRING, weight DOUBLE, fill_value DOUBLE"

@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import assert_same_rows, duck_views, scale_dir
+from table_helpers import assert_same_rows, duck_views, scale_dir
 from lotwise.plans import features, scoring
 
 CASES = [
@@ -50,7 +50,7 @@ def test_attributions_add_up_to_prediction_gap(spark):
 
 
 def test_inline_broadcast_and_shuffled_levels_score_alike(spark, monkeypatch):
-    from conftest import rows_of
+    from table_helpers import rows_of
 
     root = scale_dir("odd")
     plans = [scoring.score_listings_by_version(spark, root)]

@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import scale_dir
+from table_helpers import scale_dir
 from lotwise.plans import registry
 
 

@@ -3,7 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck_views, scale_dir
+from table_helpers import assert_same_rows, duck_views, scale_dir
 from lotwise.operators import listing_state as LS
 from lotwise.operators.cleaning import build_silver
 from lotwise.plans import state
