@@ -27,7 +27,7 @@ from lotwise.llm.words import (
 
 THRESHOLD = 0.7
 #: Labelled documents that the weights are fitted on, at most.
-TRAINING_DOCUMENTS = 6000
+TRAINING_DOCUMENTS = 4000
 #: Word parts that weigh in a score, at most; the ones most typical of toxic documents.
 MAX_FEATURES = 4000
 #: Least log-likelihood ratio between toxic and other documents that lets a word part weigh in.

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text bytes handled at once inside a task; a longer text makes a block of its own.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 
 WHITE_SPACE = b"\t\n\x0b\x0c\r "
 _MULTIPLIER = 0x9E3779B97F4A7C15
@@ -71,6 +71,7 @@ def blocks(batches: Iterable[pa.RecordBatch], name: str, most: int = BLOCK_BYTES
             end = max(row + 1, int(np.searchsorted(total, before + most, side="right")))
             yield batch.slice(row, end - row)
             row = end
+    pa.default_memory_pool().release_unused()  # workers live on between tasks
 
 
 def split_words(texts: pa.Array, table: bytes = SPACED) -> Words:
