@@ -40,7 +40,7 @@ GROUPS = 40
 _ROWS_PER_WINDOW = 1_000_000
 _LEAST_WINDOWS = 16
 #: Words whose tokens a worker remembers between blocks.
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_WORDS = 200_000
 
 _remembered: dict[str, dict[str, list[int]]] = {}
 

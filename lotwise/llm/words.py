@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text bytes handled at once inside a task; a longer text makes a block of its own.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 WHITE_SPACE = b"\t\n\x0b\x0c\r "
 _MULTIPLIER = 0x9E3779B97F4A7C15
