@@ -1,4 +1,4 @@
-"""lotwise: a Spark-native lakehouse and model-operations toolkit for used-car price data.
+"""lotwise: tables, price models and their operation for a used-car marketplace, on Spark.
 
 The package turns raw listing exports into bronze, silver and gold tables, builds
 keyed feature tables, trains and explains price models with Spark ML, scores them
