@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.llm.components import connected_components
+from lotwise.llm.steps import written
 from lotwise.llm.words import SPACED, blocks, hash_strings, mix, split_words, text_column, whole_windows, window_hashes
 
 SHINGLE_WORDS = 5
@@ -216,7 +217,7 @@ def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def group_similar(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
     """Per document: ``n_shingles`` and ``component_id``, the smallest id it is linked with over any number of steps."""
     spark = docs.sparkSession
-    summary = summarize(docs, width, percent).checkpoint()
+    summary = written(summarize(docs, width, percent))
     documents = summary.where("n_shingles is not null")
     frequent = (
         summary.where("token is not null").groupBy("token").agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_FREQUENT)
@@ -230,9 +231,10 @@ def group_similar(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MI
     known = known.join(same, ["n_shingles", "low", "high"], "left").select("doc_id", "n_shingles", F.coalesce("original", "doc_id").alias("original")).checkpoint()
     copies = known.where("doc_id != original").select("doc_id")
 
-    keys = index_keys(docs, frequent, width, percent).where("doc_id is not null")
+    keys = written(index_keys(docs, frequent, width, percent).where("doc_id is not null"))
     shared = keys.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low != high").select("key")
-    entries = keys.join(shared, "key").join(copies, "doc_id", "left_anti").select("key", "doc_id").checkpoint()
+    entries = keys.join(shared, "key").join(copies, "doc_id", "left_anti").select("key", "doc_id")
+    entries = written(entries)
 
     ids = entries.select("doc_id").distinct()
     ids = F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
