@@ -38,7 +38,7 @@ MIN_PERCENT = 80
 MAX_FREQUENT = 500_000
 #: A token is frequent from this many prefixes on.
 MIN_FREQUENT = 6
-#: Ids of documents with candidates go to every task up to this many, else they are joined by shuffle.
+#: Ids of documents with candidates, or of copies, go to every task up to this many, else they are joined by shuffle.
 MAX_BROADCAST_IDS = 1_000_000
 #: Documents under one key are compared in blocks of about this many, each two blocks in a group of their own.
 BLOCK_DOCUMENTS = 1000
@@ -214,6 +214,11 @@ def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return likely.select("a", "b", "x", "y").mapInArrow(compare, f"a {id_type}, b {id_type}")
 
 
+def _few_ids(ids: DataFrame) -> DataFrame:
+    """Ids to join with, sent to every task if their number allows it."""
+    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+
+
 def group_similar(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
     """Per document: ``n_shingles`` and ``component_id``, the smallest id it is linked with over any number of steps."""
     spark = docs.sparkSession
@@ -229,15 +234,13 @@ def group_similar(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MI
     known = documents.where("doc_id is not null").groupBy("doc_id").agg(F.max(F.struct("n_shingles", "low", "high")).alias("s")).select("doc_id", "s.*")
     same = known.where("n_shingles > 0").groupBy("n_shingles", "low", "high").agg(F.min("doc_id").alias("original"))
     known = known.join(same, ["n_shingles", "low", "high"], "left").select("doc_id", "n_shingles", F.coalesce("original", "doc_id").alias("original")).checkpoint()
-    copies = known.where("doc_id != original").select("doc_id")
+    copies = _few_ids(known.where("doc_id != original").select("doc_id"))
 
-    keys = written(index_keys(docs, frequent, width, percent).where("doc_id is not null"))
+    keys = written(index_keys(docs, frequent, width, percent).where("doc_id is not null").join(copies, "doc_id", "left_anti"))
     shared = keys.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low != high").select("key")
-    entries = keys.join(shared, "key").join(copies, "doc_id", "left_anti").select("key", "doc_id")
-    entries = written(entries)
+    entries = written(keys.join(shared, "key").select("key", "doc_id"))
 
-    ids = entries.select("doc_id").distinct()
-    ids = F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+    ids = _few_ids(entries.select("doc_id").distinct())
     sets = packed_sets(docs.join(ids, "doc_id", "left_semi"), width).groupBy("doc_id").agg(
         F.max(F.struct(F.length("tokens").alias("n"), "tokens", "bitmap")).alias("s")).select("doc_id", "s.tokens", "s.bitmap").checkpoint()
     sketches = sets.select("doc_id", (F.length("tokens") / _KEPT_BYTES).cast("long").alias("n_tokens"), "bitmap")
