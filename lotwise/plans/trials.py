@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotwise.operators import trials as T
+from lotwise.plans.lake import Lake, open_lake
+from lotwise.plans.registration import RETRAINED_MODEL, register_runs
 from lotwise.sources.tables import AUTOML_TRIALS, MODEL_VERSIONS, read_table
 
-RETRAINED_MODEL_NAME = "listing_price_retrained"
-FEATURE_TABLE_NAME = "lakehouse.listing_features"
-
 _ELIGIBLE = "status = 'FINISHED' AND val_r2 IS NOT NULL AND NOT isnan(val_r2)"
 _IN_BUDGET = "ended_at IS NOT NULL AND ended_at <= search_started_at + INTERVAL 120 MINUTE"
 
@@ -22,7 +22,7 @@ QUALIFY row_number() OVER (PARTITION BY search_id ORDER BY val_r2 DESC, trial_id
 
 BEST_TRIAL_IN_BUDGET_SQL = f"""
 SELECT search_id, trial_id, run_id,
-       '{RETRAINED_MODEL_NAME}' AS model_name, '{FEATURE_TABLE_NAME}' AS db_table, val_r2
+       '{RETRAINED_MODEL}' AS model_name, (SELECT min(db_table) FROM automl_trials) AS db_table, val_r2
 FROM automl_trials WHERE {_ELIGIBLE} AND {_IN_BUDGET}
 QUALIFY row_number() OVER (PARTITION BY search_id ORDER BY val_r2 DESC, trial_id) = 1
 """
@@ -72,10 +72,21 @@ def best_automl_trial(spark: SparkSession, root: str) -> DataFrame:
     return T.best_trials(_trials(spark, root))
 
 
-def register_best_trial(spark: SparkSession, root: str,
-                        model_name: str = RETRAINED_MODEL_NAME,
-                        source_table: str = FEATURE_TABLE_NAME) -> DataFrame:
-    return T.best_in_budget(_trials(spark, root), model_name, source_table)
+def register_best_trial(spark: SparkSession, root: str, model_name: str = RETRAINED_MODEL,
+                        source_table: str | None = None, lake: Lake | None = None) -> DataFrame:
+    """Register the winner of each search as a model version and ask for its move to Staging.
+
+    Returns the winners. Their runs are tagged with ``source_table``, by default the first
+    table name in the log.
+    """
+    trials = _trials(spark, root)
+    source_table = source_table or trials.agg(F.min("db_table")).first()[0]
+    winners = T.best_in_budget(trials, model_name, source_table).withColumn("db_table", F.col("db_table").cast("string"))
+    runs = winners.select(
+        "run_id", F.format_string("Best trial of search %s, validation R squared %s.", "search_id", "val_r2").alias("description"),
+        F.lit(None).cast("string").alias("signature"), F.lit(None).cast("array<string>").alias("artifacts"))
+    register_runs(lake or open_lake(spark), runs, model_name, source_table, "Best trial of its search within the time budget.")
+    return winners
 
 
 def trial_leaderboard(spark: SparkSession, root: str) -> DataFrame:

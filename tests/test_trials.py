@@ -1,7 +1,8 @@
 import pytest
 
 from table_helpers import assert_same_rows, duck_views, scale_dir
-from lotwise.plans import trials
+from lotwise.plans import registration, trials
+from lotwise.plans.lake import open_lake
 
 CASES = [
     (trials.best_automl_trial, trials.BEST_TRIAL_PER_SEARCH_SQL),
@@ -19,3 +20,29 @@ def test_trial_jobs_match_sql(spark, duck, sf, job, sql):
     root = scale_dir(sf)
     duck_views(duck, root)
     assert_same_rows(job(spark, root), duck, sql)
+
+
+def test_winners_are_registered_once(spark, tmp_path):
+    lake = open_lake(spark, "winner_check", str(tmp_path / "lake"))
+    root = scale_dir("0.01")
+    winners = {r.run_id: r for r in trials.register_best_trial(spark, root, lake=lake).collect()}
+    trials.register_best_trial(spark, root, lake=lake)
+    versions = lake.read(registration.VERSIONS_TABLE).collect()
+    assert sorted(v.version for v in versions) == list(range(1, len(winners) + 1))
+    assert {v.run_id for v in versions} == set(winners)
+    assert all(v.description for v in versions)
+    tags = lake.read(registration.TAGS_TABLE).collect()
+    assert sorted((t.run_id, t.value) for t in tags) == sorted((k, w.db_table) for k, w in winners.items())
+    requests = lake.read(registration.REQUESTS_TABLE).collect()
+    assert sorted(r.version for r in requests) == sorted(v.version for v in versions)
+    assert {r.to_stage for r in requests} == {"Staging"}
+    assert lake.read(registration.MODELS_TABLE).count() == 1
+
+
+def test_later_runs_get_later_versions(spark, tmp_path):
+    lake = open_lake(spark, "later_check", str(tmp_path / "lake"))
+    schema = "run_id string, description string, signature string, artifacts array<string>"
+    for runs in (["b", "a", "a", None], ["a", "0"]):
+        rows = spark.createDataFrame([(r, "made up for this test", None, None) for r in runs], schema)
+        found = {r.run_id: r.version for r in registration.register_runs(lake, rows, "m", "t", "why").collect()}
+    assert found == {"a": 1, "0": 3}
