@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotwise.llm.steps import written
 from lotwise.llm.words import blocks, mix, powers, text_bytes, text_column
 
 PASSAGE_BYTES = 200
@@ -168,7 +169,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES, ancho
         (F.min("around") == F.max("around")).alias("whole"), F.min(place).alias("low"), F.max(place).alias("high")
     ).where("low != high").select("anchor", "whole")
     found = runs.join(repeated, "anchor").groupBy("key").agg(F.collect_set(F.struct("begin", "last", "whole")).alias("runs"))
-    work = texts.join(found, "key").groupBy("key").agg(F.first("text").alias("text"), F.first("runs").alias("runs")).checkpoint()
+    work = written(texts.join(found, "key").groupBy("key").agg(F.first("text").alias("text"), F.first("runs").alias("runs")))
 
     passages = _single_passages(work.select("key", "text", "runs"), length)
     twice = passages.groupBy("passage").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("passage")
