@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from lotwise.functions import listing as L
 
 FEATURE_TABLE_DESCRIPTION = (
-    "Cleaned car-listing columns keyed by uid (SHA-256 of the listing fields); "
-    "names tidied, no aggregations performed."
+    "One row per distinct used-car offer, with the inputs and the target of the price models; "
+    "uid identifies the offer."
 )
 
 
