@@ -8,10 +8,10 @@ half with a different line emit variants, and only for the other half.
 
 Defined results: a line's place is its document's id, then its number. A line goes if any
 earlier line is equal or one edit away, whether or not that one stays. Lines under
-``MIN_CHARS`` characters stay, as one edit makes a different word of a short line. Rows
-that share an id share their places, so they don't displace each other. Rows without an
-id or a text are left as they are. All columns stay; ``n_lines`` and ``n_removed`` replace
-columns of the same names.
+``MIN_CHARS`` characters only go if an earlier one is equal, as one edit makes a different
+word of a short line. Blank lines stay; they part paragraphs. Rows that share an id share
+their places, so they don't displace each other. Rows without an id or a text are left as
+they are. All columns stay; ``n_lines`` and ``n_removed`` replace columns of the same names.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Shorter lines have no near copies, only exact ones.
 MIN_CHARS = 20
 #: Half-line keys are sent to every task up to this many (16 MB); beyond it they are joined by shuffle.
 MAX_BROADCAST_KEYS = 1_000_000
@@ -27,12 +28,12 @@ _STEP = 8
 
 
 def _places(docs: DataFrame) -> DataFrame:
-    """Every line long enough to be compared, with its place and a 128-bit key."""
+    """Every line that isn't blank, with its place and a 128-bit key."""
     line = F.col("line")
     return (
         docs.where("doc_id is not null and text is not null")
         .select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("number", "line"))
-        .where(F.length(line) >= MIN_CHARS)
+        .where(line.rlike(r"\S"))
         .select(F.struct("doc_id", "number").alias("place"), "line", F.struct(F.xxhash64(line).alias("a"), F.xxhash64(F.lit(1), line).alias("b")).alias("key"))
     )
 
@@ -50,6 +51,7 @@ def _halves(line: Column) -> Column:
 
 def near_copies(places: DataFrame) -> DataFrame:
     """The keys of lines that have an earlier line one edit away."""
+    places = places.where(F.length("line") >= MIN_CHARS)
     halves = places.select("key", "line", "place", F.explode(_halves(F.col("line"))).alias("h")).select("key", "line", "place", "h.*")
     shared = halves.groupBy("half").agg(F.min("key.a").alias("low"), F.max("key.a").alias("high")).where("low != high").select("half").checkpoint()
     if shared.count() <= MAX_BROADCAST_KEYS:

@@ -93,10 +93,16 @@ def test_repeated_lines_go_but_the_earliest(spark):
             (5, line.replace("long", "very long")), (6, None), (None, line), (7, f"own first line of this text\n{line}x\n")]
     kept = {r["doc_id"]: (r["text"], r["n_removed"], r["extra"]) for r in
             remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string").withColumn("extra", F.lit(1))).collect()}
-    assert kept == {1: (f"{line}\nshort", 0, 1), 2: ("short", 1, 1), 3: ("", 1, 1), 4: ("", 1, 1), 5: (rows[4][1], 0, 1), 6: (None, 0, 1),
+    assert kept == {1: (f"{line}\nshort", 0, 1), 2: ("", 2, 1), 3: ("", 1, 1), 4: ("", 1, 1), 5: (rows[4][1], 0, 1), 6: (None, 0, 1),
                     None: (line, 0, 1), 7: ("own first line of this text\n", 1, 1)}
 
 
+def test_short_lines_go_only_if_an_earlier_one_is_equal(spark):
+    rows = [(1, "Menu\n\nHome\n \n\r"), (2, "Menu\n\nHomes\n \n\r"), (3, "é\nMenu\nMenu\né")]
+    kept = {r["doc_id"]: (r["text"], r["n_removed"]) for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert kept == {1: (rows[0][1], 0), 2: ("\nHomes\n \n\r", 1), 3: ("é", 3)}
+
+
 def test_toxicity_is_learned_from_document_labels(spark):
     # Made-up insults: "grumpf" as a word and inside longer ones.
     rows = [(i, f"{_text(i, 30)}. You {'grumpf' if i % 8 else 'grumpfling'} there. {_text(i + 5, 20)}" if i % 4 == 0 else _text(i, 50)) for i in range(400)]
