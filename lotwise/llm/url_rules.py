@@ -1,8 +1,8 @@
 """Allow or block urls by a curated list and by rules mined from labelled urls.
 
 FP-growth finds combinations of url tokens (host labels, path segments, parameter names)
-that go with bad labels; rules below the support or confidence wanted are pruned. The
-rest are indexed by their rarest token, so a url only meets rules that could match it.
+that go with bad labels; rules that hold for too few urls or too seldom are pruned. How
+many urls are enough doesn't depend on the size of the table. The rest are indexed by their rarest token, so a url only meets rules that could match it.
 The curated list goes first.
 
 Defined results: a null url, or one without "://", has an empty host and path, fits no
@@ -20,9 +20,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MIN_SUPPORT = 0.005
 MIN_CONFIDENCE = 0.8
-#: A rule must hold for at least this many labelled urls, however few there are.
+#: A rule must hold for at least this many labelled urls, however few or many there are.
 MIN_URLS = 20
 _BAD = "bad"
 
@@ -58,14 +57,14 @@ def listed_rule(rules: Sequence[tuple[str, str, str]]) -> tuple[Column, Column]:
     return rule, verdict
 
 
-def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+def mine_rules(labelled: DataFrame, min_urls: int = MIN_URLS, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Token combinations of ``url`` that go with ``bad``: ``tokens``, ``key`` (the rarest) and ``confidence``."""
     baskets = labelled.where("url is not null").select(
         F.concat(url_tokens(F.col("url")), F.when(F.col("bad"), F.array(F.lit(_BAD))).otherwise(F.array().cast("array<string>"))).alias("items"))
-    least = min(1.0, max(min_support, MIN_URLS / max(1, baskets.count())))
-    model = FPGrowth(itemsCol="items", minSupport=least, minConfidence=min_confidence).fit(baskets)
+    least = (min_urls - 0.5) / max(1, baskets.count())  # half a url less, as the product is rounded up
+    model = FPGrowth(itemsCol="items", minSupport=min(1.0, least), minConfidence=min_confidence).fit(baskets)
     rules = (
-        model.associationRules.where((F.size("consequent") == 1) & (F.col("consequent")[0] == _BAD))
+        model.associationRules.where((F.col("support") >= least) & (F.size("consequent") == 1) & (F.col("consequent")[0] == _BAD))
         .select(F.array_sort("antecedent").alias("tokens"), "confidence")
     )
     single = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")

@@ -136,6 +136,14 @@ def test_mined_url_rules_and_listed_ones(spark):
                      4: ("", "", None, "allow"), 5: ("", "", None, "allow"), 6: ("net", "", None, "allow")}
 
 
+def test_a_bad_site_is_blocked_however_many_urls_are_labelled(spark):
+    site = lambda i, n: f"http://{'bad' if i < n else f's{i % 50}'}.example.org/{i}"
+    page = spark.createDataFrame([("http://bad.example.org/1",)], "url string")
+    for bad, total, verdict in ((20, 100, "block"), (20, 8000, "block"), (19, 8000, "allow"), (19, 19, "allow")):
+        urls = spark.createDataFrame([(site(i, bad), i < bad) for i in range(total)], "url string, bad boolean")
+        assert judge_urls(page, mine_rules(urls), []).first()["verdict"] == verdict
+
+
 def test_archive_gives_back_every_record(spark, tmp_path):
     pages = spark.createDataFrame([(3, "http://a/", "é"), (1, None, "é"), (2, "u\r\nX: y", None), (4, "v", "")], "page_id long, url string, html string")
     write_archive(pages, f"{tmp_path}/archive")
