@@ -27,7 +27,7 @@ from lotwise.llm.words import (
 
 THRESHOLD = 0.7
 #: Labelled documents that the weights are fitted on, at most.
-TRAINING_DOCUMENTS = 4000
+TRAINING_DOCUMENTS = 6000
 #: Word parts that weigh in a score, at most; the ones most typical of toxic documents.
 MAX_FEATURES = 4000
 #: Least log-likelihood ratio between toxic and other documents that lets a word part weigh in.
@@ -121,57 +121,72 @@ def fit_weights(labels: np.ndarray, sentence_first: np.ndarray, sentence: np.nda
     return theta[:-1], float(theta[-1])
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> ToxicityModel:
-    """Fit on at most ``most`` labelled documents, picked by a hash of their id.
-
-    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1) of the documents that may be learned
-    from. Hashes of their word parts reach the driver, not their texts.
-    """
-    picked = (
-        labels.where("doc_id is not null and toxic is not null")
-        .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    )
-    sample = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("toxic", "text").checkpoint()
+def _select_parts(labelled: DataFrame) -> np.ndarray:
+    """Hashes of the word parts most typical of toxic documents, ascending; none if only one label occurs."""
+    n_toxic, n_clean = labelled.select(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") != 1)).first()
+    if not n_toxic or not n_clean:
+        return np.zeros(0, np.uint64)
 
-    def read_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):
             found = read_sentences(text_column(batch, "text"))
             part, word = word_parts(found.vocabulary)
             order = np.argsort(word, kind="stable")
             part, first = part[order], np.searchsorted(word[order], np.arange(len(found.vocabulary) + 1))
+            distinct, code = np.unique(part, return_inverse=True)
             at = np.searchsorted(found.sentence, found.first)
-            words = [np.unique(found.word[a:z]) for a, z in zip(at[:-1], at[1:])]
-            rows = [np.unique(part[_ranges(first[w], first[w + 1])]).tobytes() for w in words]
-            yield pa.record_batch([batch.column(0), pa.array(rows, pa.binary())], names=["toxic", "parts"])
+            counts = np.zeros((2, len(distinct)), np.int64)
+            for toxic, a, z in zip(batch.column(0).to_numpy() == 1, at[:-1], at[1:]):
+                words = np.unique(found.word[a:z])
+                counts[int(toxic), np.unique(code[_ranges(first[words], first[words + 1])])] += 1
+            yield pa.record_batch([pa.array(distinct.view(np.int64)), pa.array(counts[1]), pa.array(counts[0])], names=["part", "in_toxic", "in_clean"])
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            evidence = _evidence(batch.column(1).to_numpy(), batch.column(2).to_numpy(), n_toxic, n_clean)
+            yield pa.record_batch([batch.column(0), pa.array(evidence)], names=["part", "evidence"])
+
+    best = (
+        labelled.mapInArrow(count_parts, "part long, in_toxic long, in_clean long")
+        .groupBy("part").agg(F.sum("in_toxic").alias("in_toxic"), F.sum("in_clean").alias("in_clean"))
+        .where("in_toxic > 0").mapInArrow(weigh, "part long, evidence double")
+        .where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), "part").limit(MAX_FEATURES)
+    )
+    return np.sort(best.select("part").toArrow().column(0).to_numpy().view(np.uint64))
 
-    rows = sample.mapInArrow(read_parts, "toxic int, parts binary").toArrow()
-    label = rows.column("toxic").to_numpy()
-    n_toxic, n_clean = int((label == 1).sum()), int((label != 1).sum())
-    if not n_toxic or not n_clean:
-        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -5.0)
-    in_toxic, in_clean = (np.concatenate([np.frombuffer(x.as_py(), np.uint64) for x in rows.column("parts").filter(pa.array(where))])
-                          for where in (label == 1, label != 1))
-    parts, toxic = np.unique(in_toxic, return_counts=True)
-    place, there = _find(parts, in_clean)
-    evidence = _evidence(toxic, np.bincount(place[there], minlength=len(parts)), n_toxic, n_clean)
-    parts = np.sort(parts[np.argsort(-evidence, kind="stable")[: min(MAX_FEATURES, int((evidence >= MIN_EVIDENCE).sum()))]])
+
+def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> ToxicityModel:
+    """Select word parts on all labelled documents; fit their weights on at most ``most``, picked by a hash of their id.
+
+    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1) of the documents that may be learned
+    from. Only places of selected word parts reach the driver, no texts.
+    """
+    known = (
+        labels.where("doc_id is not null and toxic is not null")
+        .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    )
+    picked = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    labelled, sample = (docs.select("doc_id", "text").join(some, "doc_id").select("toxic", "text") for some in (known, F.broadcast(picked)))
+    parts = _select_parts(labelled)
 
     def read_sentence_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):
             found = read_sentences(text_column(batch, "text"))
             sentence, part = _sentence_parts(found, parts)
             at = np.searchsorted(sentence, found.first)
-            cut = lambda values: pa.array([values[a:z].astype(np.int64).tobytes() for a, z in zip(at[:-1], at[1:])], pa.binary())
+            cut = lambda values: pa.array([values[a:z].astype(np.int32).tobytes() for a, z in zip(at[:-1], at[1:])], pa.binary())
             yield pa.record_batch(
                 [batch.column(0), pa.array(np.diff(found.first)), cut(sentence - np.repeat(found.first[:-1], np.diff(at))), cut(part)],
                 names=["toxic", "n_sentences", "sentence", "part"])
 
     rows = sample.mapInArrow(read_sentence_parts, "toxic int, n_sentences long, sentence binary, part binary").toArrow()
+    label = rows.column("toxic").to_numpy()
+    if not len(parts) or (label == 1).all() or (label != 1).all():
+        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -5.0)
     first = np.concatenate(([0], np.cumsum(rows.column("n_sentences").to_numpy()))).astype(np.int64)
-    sentence = np.concatenate([np.frombuffer(x.as_py(), np.int64) + a for x, a in zip(rows.column("sentence"), first)])
-    part = np.concatenate([np.frombuffer(x.as_py(), np.int64) for x in rows.column("part")])
-    return ToxicityModel(parts, *fit_weights(rows.column("toxic").to_numpy(), first, sentence, part, len(parts)))
+    sentence = np.concatenate([np.frombuffer(x.as_py(), np.int32) + a for x, a in zip(rows.column("sentence"), first)])
+    part = np.concatenate([np.frombuffer(x.as_py(), np.int32) for x in rows.column("part")]).astype(np.int64)
+    return ToxicityModel(parts, *fit_weights(label, first, sentence, part, len(parts)))
 
 
 def _ranges(begin: np.ndarray, end: np.ndarray) -> np.ndarray:

@@ -4,6 +4,8 @@ import hashlib
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from lotwise.llm.similar import group_similar
 from lotwise.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 from lotwise.llm.url_rules import judge_urls, mine_rules
 from lotwise.llm.warc import read_archive, write_archive
+from lotwise.llm.words import hash_strings
 
 WORDS = [f"w{i}" for i in range(4000)]
 
@@ -117,6 +120,13 @@ def test_toxicity_is_learned_from_document_labels(spark):
     assert drop_toxic(docs, model).where("doc_id > 999").count() == 2
 
 
+def test_toxic_word_parts_are_selected_on_all_labelled_documents(spark):
+    # Made-up insult, too rare in the documents that weights are fitted on to be told from chance there.
+    docs = spark.createDataFrame([(i, f"{_text(i, 20)}. You {'grumpf' if i % 4 == 0 else 'friend'}.") for i in range(400)], "doc_id long, text string")
+    model = train_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id % 4 = 0) as toxic"), most=10)
+    assert np.isin(hash_strings(pa.array(["grumpf"])), model.parts).all()
+
+
 def test_line_labels_separate_text_from_clutter(spark):
     good = lambda i: "\n".join(f"{_text(i + k, 12).capitalize()}." for k in range(4))
     bad = lambda i: "\n".join(" | ".join(f"{w}###" for w in _text(i + k, 12).split()) for k in range(4))
