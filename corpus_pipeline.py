@@ -9,6 +9,7 @@ benchmark passages, pack the rest.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from lotwise.llm.contamination import find_passages
 from lotwise.llm.line_dedup import remove_repeated_lines
 from lotwise.llm.packing import pack, tokenize_pieces
 from lotwise.llm.similar import group_similar
+from lotwise.llm.steps import written
 from lotwise.llm.toxicity import drop_toxic, train_toxicity
 from lotwise.session import job_folder
 
@@ -28,18 +30,35 @@ def _with_new_text(changed: DataFrame, docs: DataFrame) -> DataFrame:
     return changed.select(docs.columns)
 
 
+def _by_row(docs: DataFrame, clean: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a step that tells documents apart by their id, also where rows share an id or have none.
+
+    Such tables get an id for each row first, in the order of the given ids. They are written
+    with it, so that retries see the same ids.
+    """
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        return clean(docs)
+    # The random number lets rows with one id spread over partitions.
+    ordered = docs.withColumnRenamed("doc_id", "_given_id").orderBy(F.asc_nulls_last("_given_id"), F.rand(0))
+    rows = written(ordered.withColumn("doc_id", F.monotonically_increasing_id()))
+    return clean(rows).drop("doc_id").withColumnRenamed("_given_id", "doc_id").select(docs.columns)
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return drop_toxic(docs, train_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet")))
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return _with_new_text(remove_repeated_lines(docs), docs)
+    return _by_row(docs, lambda rows: _with_new_text(remove_repeated_lines(rows), rows))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group, the document with the smallest id stays."""
-    copies = group_similar(docs).where("component_id != doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    def first_of_each(rows: DataFrame) -> DataFrame:
+        copies = group_similar(rows).where("component_id != doc_id").select("doc_id")
+        return rows.join(copies, "doc_id", "left_anti").select(rows.columns)
+
+    return _by_row(docs, first_of_each)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

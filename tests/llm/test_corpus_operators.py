@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import without_near_copies, without_repeated_lines
 from lotwise.llm.chat import read_trainable, read_turns, reply_examples
 from lotwise.llm.contamination import find_passages
 from lotwise.llm.line_dedup import remove_repeated_lines
@@ -106,6 +107,16 @@ def test_short_lines_go_only_if_an_earlier_one_is_equal(spark):
     assert kept == {1: (rows[0][1], 0), 2: ("\nHomes\n \n\r", 1), 3: ("é", 3)}
 
 
+def test_copies_go_though_rows_share_an_id_or_have_none(spark):
+    texts = [_text(i, 60) for i in range(3)]
+    rows = [(1, texts[0]), (1, texts[0]), (1, texts[1]), (None, texts[0]), (None, texts[2]), (None, texts[2]), (2, texts[1]), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = Counter(map(tuple, without_near_copies(spark, docs, "").collect()))
+    assert kept == Counter([(1, texts[0]), (1, texts[1]), (None, texts[2]), (3, None)])
+    lines = Counter(map(tuple, without_repeated_lines(spark, docs, "").collect()))
+    assert lines == Counter([(1, texts[0]), (1, ""), (1, texts[1]), (None, ""), (None, texts[2]), (None, ""), (2, ""), (3, None)])
+
+
 def test_toxicity_is_learned_from_document_labels(spark):
     # Made-up insults: "grumpf" as a word and inside longer ones.
     rows = [(i, f"{_text(i, 30)}. You {'grumpf' if i % 8 else 'grumpfling'} there. {_text(i + 5, 20)}" if i % 4 == 0 else _text(i, 50)) for i in range(400)]
