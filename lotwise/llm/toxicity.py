@@ -2,8 +2,10 @@
 
 Multiple-instance learning: only whole documents are labelled, so a document counts as
 toxic if at least one of its sentences is. Each sentence gets a logistic score from its
-words and word parts (languages that compound words hide an insult inside longer ones); noisy-or (one minus the product of "not toxic") joins them to the document's
-score, and the weights are fitted so that these joint scores match the labels.
+words and word parts (languages that compound words hide an insult inside longer ones); noisy-or
+(one minus the product of "not toxic") joins them to the document's score, and the weights are
+fitted so that these joint scores match the labels. A sentence without any telling word part
+can't be toxic, so a text doesn't become so by being long.
 
 Defined results: a null, empty or wordless text has no sentences and scores 0. Repeated
 rows are scored alike. Columns other than the id and the text are never read.
@@ -28,6 +30,8 @@ from lotwise.llm.words import (
 THRESHOLD = 0.7
 #: Labelled documents that the weights are fitted on, at most.
 TRAINING_DOCUMENTS = 6000
+#: Labelled documents that the word parts are selected on, at most; they hold the former.
+SELECTION_DOCUMENTS = 60_000
 #: Word parts that weigh in a score, at most; the ones most typical of toxic documents.
 MAX_FEATURES = 4000
 #: Least log-likelihood ratio between toxic and other documents that lets a word part weigh in.
@@ -55,7 +59,6 @@ class Sentences(NamedTuple):
     sentence: np.ndarray  # the sentence of each word
     first: np.ndarray  # where each text's sentences begin
     starts: np.ndarray  # the first byte of each sentence in the block, and the end of the last
-    filled: np.ndarray  # which sentences have a word
 
 
 def read_sentences(texts: pa.Array) -> Sentences:
@@ -73,7 +76,7 @@ def read_sentences(texts: pa.Array) -> Sentences:
     # Sentences of one text are one byte apart, the last of a text touches the next text's first.
     lengths = pc.binary_length(sentences).to_numpy(zero_copy_only=False).astype(np.int64) + 1
     lengths[first[1:] - 1] -= 1
-    return Sentences(words.vocabulary, word, sentence, first, np.concatenate(([0], np.cumsum(lengths))), np.diff(words.first) > 0)
+    return Sentences(words.vocabulary, word, sentence, first, np.concatenate(([0], np.cumsum(lengths))))
 
 
 def word_parts(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -105,14 +108,15 @@ def fit_weights(labels: np.ndarray, sentence_first: np.ndarray, sentence: np.nda
     n_sentences = int(sentence_first[-1])
     doc = np.repeat(np.arange(len(labels)), np.diff(sentence_first))
     toxic = labels[doc] == 1
+    telling = np.bincount(sentence, minlength=n_sentences) > 0
     theta = np.zeros(n_parts + 1)
     theta[-1] = -5.0
     mean, spread = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, steps + 1):
         z = theta[-1] + np.bincount(sentence, theta[part], n_sentences)
-        total = np.bincount(doc, np.logaddexp(0, z), len(labels))  # -log P(no sentence is toxic)
+        total = np.bincount(doc, np.where(telling, np.logaddexp(0, z), 0), len(labels))  # -log P(no sentence is toxic)
         pull = 1 / np.maximum(np.expm1(np.minimum(total, 500)), 1e-6)  # for toxic documents, shared out over their sentences
-        slope = np.where(toxic, -pull[doc], 1.0) / (1 + np.exp(-z))
+        slope = telling * np.where(toxic, -pull[doc], 1.0) / (1 + np.exp(-z))
         down = np.append(np.bincount(part, slope[sentence], n_parts), slope.sum()) / len(labels)
         down[:-1] += 1e-5 * theta[:-1]
         mean = 0.9 * mean + 0.1 * down
@@ -155,8 +159,9 @@ def _select_parts(labelled: DataFrame) -> np.ndarray:
     return np.sort(best.select("part").toArrow().column(0).to_numpy().view(np.uint64))
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> ToxicityModel:
-    """Select word parts on all labelled documents; fit their weights on at most ``most``, picked by a hash of their id.
+def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS,
+                   most_selecting: int = SELECTION_DOCUMENTS) -> ToxicityModel:
+    """Select word parts on at most ``most_selecting`` labelled documents, picked by a hash of their id, and fit their weights on ``most``.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1) of the documents that may be learned
     from. Only places of selected word parts reach the driver, no texts.
@@ -165,8 +170,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCU
         labels.where("doc_id is not null and toxic is not null")
         .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     )
-    picked = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    labelled, sample = (docs.select("doc_id", "text").join(some, "doc_id").select("toxic", "text") for some in (known, F.broadcast(picked)))
+    order = F.xxhash64("doc_id"), F.col("doc_id")
+    picked = known.orderBy(*order).limit(max(most, most_selecting)).checkpoint()
+    labelled, sample = (
+        docs.select("doc_id", "text").join(F.broadcast(some), "doc_id").select("toxic", "text") for some in (picked, picked.orderBy(*order).limit(most)))
     parts = _select_parts(labelled)
 
     def read_sentence_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,9 +225,10 @@ def score_texts(texts: pa.Array, model: ToxicityModel) -> tuple[np.ndarray, pa.A
     """The score of each text, and the byte ranges of its sentences that are toxic by themselves."""
     found = read_sentences(texts)
     sentence, part = _sentence_parts(found, model.parts)
-    z = model.bias + np.bincount(sentence, model.weights[part], len(found.filled))
-    total = np.concatenate(([0.0], np.cumsum(np.where(found.filled, np.logaddexp(0, z), 0))))[found.first]
-    bad = found.filled & (z > 0)
+    z = model.bias + np.bincount(sentence, model.weights[part], int(found.first[-1]))
+    telling = np.bincount(sentence, minlength=len(z)) > 0
+    total = np.concatenate(([0.0], np.cumsum(np.where(telling, np.logaddexp(0, z), 0))))[found.first]
+    bad = telling & (z > 0)
     text = np.repeat(np.arange(len(texts)), np.diff(found.first))[bad]
     begin = found.starts[found.first[:-1]][text]
     spans = pa.StructArray.from_arrays(

@@ -129,9 +129,11 @@ def test_toxicity_is_learned_from_document_labels(spark):
     span = scores[4]["offending"][0]
     assert "grumpf" in rows[4][1].encode()[span["start"] : span["end"]].decode()
     assert drop_toxic(docs, model).where("doc_id > 999").count() == 2
+    harmless = spark.createDataFrame([(1, f"{_text(3, 9)}. " * 100_000)], "doc_id long, text string")
+    assert score_toxicity(harmless, model).first()["score"] == 0
 
 
-def test_toxic_word_parts_are_selected_on_all_labelled_documents(spark):
+def test_toxic_word_parts_are_selected_on_more_documents_than_weights(spark):
     # Made-up insult, too rare in the documents that weights are fitted on to be told from chance there.
     docs = spark.createDataFrame([(i, f"{_text(i, 20)}. You {'grumpf' if i % 4 == 0 else 'friend'}.") for i in range(400)], "doc_id long, text string")
     model = train_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id % 4 = 0) as toxic"), most=10)
