@@ -52,20 +52,35 @@ def merge_feature_batch(table: DataFrame, batch_silver: DataFrame, key: str = L.
     return kept.unionByName(incoming)
 
 
-def merged_by_batches(silver: DataFrame, batch_col: str, key: str = L.KEY,
-                      columns: Sequence[str] = L.SILVER_COLUMNS) -> DataFrame:
-    """The table after merging every batch in ``batch_col`` order, in one pass.
+def latest_agreed(silver: DataFrame, batch_col: str, key: str = L.KEY,
+                  columns: Sequence[str] = L.SILVER_COLUMNS) -> DataFrame:
+    """Each key's row of the last batch in which its rows agreed, with that batch in ``batch_col``.
 
-    Merging batch after batch leaves each key with its row from the last batch
-    in which its rows agreed, so that is computed directly: agreement per
-    (key, batch), then the latest agreeing batch per key.
+    This is what merging batch after batch, in order, leaves of each key.
     """
     whole = F.struct(*[F.col(c) for c in columns])
     per_batch = silver.groupBy(key, batch_col).agg(F.min(whole).alias("lo"), F.max(whole).alias("hi"))
     agreed = per_batch.where(F.col("lo") == F.col("hi"))
-    latest = agreed.groupBy(key).agg(F.max_by(F.col("lo"), F.col(batch_col)).alias("row"))
+    latest = agreed.groupBy(key).agg(F.max(F.struct(F.col(batch_col).alias("batch"), F.col("lo").alias("row"))).alias("r"))
     ordered = [key, *[c for c in columns if c != key]]
-    return latest.select(*[F.col(f"row.{c}").alias(c) for c in ordered])
+    return latest.select(*[F.col(f"r.row.{c}").alias(c) for c in ordered], F.col("r.batch").alias(batch_col))
+
+
+def upsert_agreed(table: DataFrame, batches: DataFrame, batch_col: str, key: str = L.KEY) -> DataFrame:
+    """Insert the keys of ``latest_agreed`` rows, and replace rows that are from the same or an earlier batch.
+
+    A replayed batch changes nothing, whichever batches were merged since.
+    """
+    rest = [c for c in table.columns if c not in (key, batch_col)]
+    newest = F.max(F.struct(batch_col, F.col("_new"), *rest))
+    both = table.withColumn("_new", F.lit(0)).unionByName(batches.withColumn("_new", F.lit(1)))
+    return both.groupBy(key).agg(newest.alias("r")).select(*[F.col(key) if c == key else F.col(f"r.{c}").alias(c) for c in table.columns])
+
+
+def merged_by_batches(silver: DataFrame, batch_col: str, key: str = L.KEY,
+                      columns: Sequence[str] = L.SILVER_COLUMNS) -> DataFrame:
+    """The table after merging every batch in ``batch_col`` order, in one pass."""
+    return latest_agreed(silver, batch_col, key, columns).drop(batch_col)
 
 
 def batch_conflicts(silver: DataFrame, batch_col: str, key: str = L.KEY,

@@ -7,6 +7,7 @@ unless the caller passes them.
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,11 @@ class Lake:
         return self.spark.read.table(self.name(table))
 
 
+def table_of_source(table: str, root: str) -> str:
+    """The name of a table whose rows accumulate from one folder of raw tables, so that sources don't mix."""
+    return f"{table}_{zlib.crc32(root.rstrip('/').encode()):08x}"
+
+
 def open_lake(spark: SparkSession, database: str = DEFAULT_DATABASE,
               location: str | None = None) -> Lake:
     loc = (location or job_folder(spark, f"warehouse/{database}")).rstrip("/")

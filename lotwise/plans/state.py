@@ -9,7 +9,7 @@ from lotwise.operators import listing_state as LS
 from lotwise.operators import profiling as P
 from lotwise.operators.cleaning import build_silver
 from lotwise.plans.features import FEATURE_TABLE
-from lotwise.plans.lake import Lake, open_lake
+from lotwise.plans.lake import Lake, open_lake, table_of_source
 from lotwise.plans.listings import raw_listings, silver_listings, silver_listings_sql
 
 LATEST_LISTINGS_TABLE = "listings_current"
@@ -72,32 +72,37 @@ def _profile_sql() -> str:
 LISTING_PROFILE_SQL = _profile_sql()
 
 
-def latest_listing_state(lake: Lake, batch: DataFrame) -> DataFrame:
-    """Upsert a batch of scraped rows into the current-state table, by listing_id."""
-    name = lake.name(LATEST_LISTINGS_TABLE)
-    if lake.spark.catalog.tableExists(name):
-        # The merge reads the table it replaces, so its result is checkpointed to the
-        # shared folder first; the overwrite then no longer depends on the old files.
-        merged = LS.upsert_latest(lake.read(LATEST_LISTINGS_TABLE), batch).checkpoint()
-    else:
-        merged = LS.latest_per_listing(batch)
-    return lake.overwrite(merged, LATEST_LISTINGS_TABLE)
+def latest_listing_state(lake: Lake, batch: DataFrame, table: str = LATEST_LISTINGS_TABLE) -> DataFrame:
+    """Upsert a batch of scraped rows into the current-state table, by listing_id.
+
+    The merged rows are a new version of the table: a failure leaves the old one in place.
+    """
+    if lake.spark.catalog.tableExists(lake.name(table)):
+        return lake.overwrite(LS.upsert_latest(lake.read(table), batch), table)
+    return lake.overwrite(LS.latest_per_listing(batch), table)
 
 
 def merge_latest_listings(spark: SparkSession, root: str) -> DataFrame:
-    """Current state of every listing after upserting the whole raw table into an empty state."""
-    lake = open_lake(spark)
-    return lake.overwrite(LS.latest_per_listing(raw_listings(spark, root)), LATEST_LISTINGS_TABLE)
+    """The current state of every listing, after merging the raw table of this source into it."""
+    return latest_listing_state(open_lake(spark), raw_listings(spark, root), table_of_source(LATEST_LISTINGS_TABLE, root))
+
+
+def merge_feature_batches(lake: Lake, silver: DataFrame, batch_col: str, table: str) -> DataFrame:
+    """Upsert batches of silver rows into a stored feature table, by uid; returns it without ``batch_col``."""
+    batches = LS.latest_agreed(silver, batch_col)
+    if lake.spark.catalog.tableExists(lake.name(table)):
+        batches = LS.upsert_agreed(lake.read(table), batches, batch_col)
+    return lake.overwrite(batches, table).drop(batch_col)
 
 
 def upsert_listing_features(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly batches by scraped_at, merged in month order into the feature table."""
+    """Merge the listings scraped in each month, in month order, into this source's feature table."""
     silver = build_silver(raw_listings(spark, root), keep=("scraped_at",)).withColumn(
-        "batch_month", F.date_trunc("month", F.col("scraped_at"))
+        "batch_month", F.date_format("scraped_at", "yyyy-MM")
     )
     lake = open_lake(spark)
     lake.overwrite(LS.batch_conflicts(silver, "batch_month"), BATCH_CONFLICTS_TABLE)
-    return lake.overwrite(LS.merged_by_batches(silver, "batch_month"), f"{FEATURE_TABLE}_monthly")
+    return merge_feature_batches(lake, silver, "batch_month", table_of_source(f"{FEATURE_TABLE}_monthly", root))
 
 
 def profile_listings(spark: SparkSession, root: str) -> DataFrame:

@@ -1,12 +1,16 @@
 """Sinks and catalog bindings: paths, managed-style tables, appends, registrations.
 
-Tables are bound to explicit folders (external tables), so a rerun in a new
-session can overwrite a folder it wrote before, and dropping a name never
-deletes data.
+Tables are bound to explicit folders (external tables), so dropping a name never
+deletes data. Replacing a table writes the new rows to a folder of their own and then
+points the table at it. A failure at any step leaves the old rows or the new ones, and
+a plan that reads the old rows stays valid. Folders that no table points at any more are
+left for the lake's owner to remove.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -31,10 +35,20 @@ def write_path(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "erro
 
 def overwrite_table(df: DataFrame, name: str, path: str, fmt: str = "parquet",
                     comment: str | None = None, properties: dict[str, str] | None = None) -> None:
-    """Replace a table's rows (and its folder's files) with ``df``."""
+    """Replace a table's rows with ``df``, which may read the table itself.
+
+    The rows go to a new folder beside ``path``. Only if the columns change is the name
+    unbound for a moment; the old rows are still in their folder then.
+    """
     spark = df.sparkSession
-    spark.sql(f"DROP TABLE IF EXISTS {quote_name(name)}")
-    df.write.format(fmt).mode("overwrite").option("path", path).saveAsTable(name)
+    folder = f"{path}.versions/{uuid.uuid4().hex}"
+    df.write.format(fmt).mode("errorifexists").save(folder)
+    if spark.catalog.tableExists(name) and spark.read.table(name).schema.simpleString() == df.schema.simpleString():
+        spark.sql(f"ALTER TABLE {quote_name(name)} SET LOCATION '{folder}'")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {quote_name(name)}")
+        spark.catalog.createTable(name, path=folder, source=fmt, schema=df.schema)
+    spark.sql(f"REFRESH TABLE {quote_name(name)}")
     if comment is not None or properties:
         props = dict(properties or {})
         if comment is not None:

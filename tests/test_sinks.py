@@ -1,5 +1,7 @@
+import pytest
 from pyspark.sql import functions as F
 
+from lotwise.plans.lake import open_lake
 from lotwise.streaming import sinks
 
 
@@ -13,9 +15,50 @@ def test_a_first_batch_without_rows_does_not_stop_later_ones(spark, tmp_path):
     assert sorted(r.id for r in sinks.read_batches(spark, folder).collect()) == [0, 1, 2]
 
 
+def latest(df):
+    return df.groupBy("k").agg(F.max("v").alias("v"))
+
+
 def test_buckets_keep_the_latest_row_of_each_key(spark, tmp_path):
     folder = str(tmp_path / "state")
-    latest = lambda df: df.groupBy("k").agg(F.max("v").alias("v"))
-    for batch in ([], [(1, 5), (2, 1)], [(1, 3), (3, 7)]):
-        sinks.upsert_buckets(spark.createDataFrame(batch, "k int, v int"), folder, ["k"], latest, buckets=4)
+    for number, batch in enumerate(([], [(1, 5), (2, 1)], [(1, 3), (3, 7)], [(1, 3), (3, 7)])):
+        sinks.upsert_buckets(spark.createDataFrame(batch, "k int, v int"), folder, ["k"], latest, min(number, 2), buckets=4)
     assert {r.k: r.v for r in sinks.read_buckets(spark, folder).collect()} == {1: 5, 2: 1, 3: 7}
+
+
+def test_a_failed_upsert_loses_no_rows(spark, tmp_path):
+    folder = str(tmp_path / "state")
+    before = spark.createDataFrame([(i, i) for i in range(50)], "k int, v int")
+    sinks.upsert_buckets(before, folder, ["k"], latest, 0, buckets=8)
+    stop = F.udf(lambda v: 1 // (v - 99), "int")
+    broken = lambda df: latest(df).select("k", (F.col("v") + 0 * stop("v")).alias("v"))
+    after = spark.createDataFrame([(i, 99 if i == 3 else 70) for i in range(50)], "k int, v int")
+    with pytest.raises(Exception):
+        sinks.upsert_buckets(after, folder, ["k"], broken, 1, buckets=8)
+    assert {r.k: r.v for r in sinks.read_buckets(spark, folder).collect()} == {i: i for i in range(50)}
+    for _ in range(2):  # the batch again, twice
+        sinks.upsert_buckets(after, folder, ["k"], latest, 1, buckets=8)
+    assert {r.v for r in sinks.read_buckets(spark, folder).collect()} == {70, 99}
+    assert sinks.superseded(spark, folder) == []
+
+
+@pytest.mark.parametrize("step", ["write", "switch"])
+def test_a_failed_replacement_leaves_the_old_table(spark, tmp_path, monkeypatch, step):
+    lake = open_lake(spark, f"crash_{step}", str(tmp_path / step))
+    lake.overwrite(spark.range(5), "numbers")
+    rows = lake.read("numbers").select((F.col("id") + 1).alias("id"))  # reads the table it replaces
+    if step == "write":
+        rows = rows.withColumn("id", F.col("id") + F.udf(lambda i: 1 // (i - 5), "long")("id"))
+        with pytest.raises(Exception):
+            lake.overwrite(rows, "numbers")
+    else:
+        with monkeypatch.context() as broken:
+            sql = type(spark).sql
+            broken.setattr(type(spark), "sql", lambda self, text, *a, **k: 1 // 0 if "SET LOCATION" in text else sql(self, text, *a, **k))
+            with pytest.raises(ZeroDivisionError):
+                lake.overwrite(rows, "numbers")
+    assert sorted(r.id for r in lake.read("numbers").collect()) == [0, 1, 2, 3, 4]
+    lake.overwrite(lake.read("numbers").select((F.col("id") + 1).alias("id")), "numbers")
+    assert sorted(r.id for r in lake.read("numbers").collect()) == [1, 2, 3, 4, 5]
+    lake.overwrite(spark.range(2).withColumn("more", F.lit("x")), "numbers")
+    assert lake.read("numbers").columns == ["id", "more"]

@@ -7,6 +7,7 @@ from table_helpers import assert_same_rows, duck_views, scale_dir
 from lotwise.operators import listing_state as LS
 from lotwise.operators.cleaning import build_silver
 from lotwise.plans import state
+from lotwise.plans.lake import open_lake
 
 CASES = [
     (state.merge_latest_listings, state.LATEST_LISTINGS_SQL),
@@ -38,6 +39,20 @@ def test_sequential_monthly_merges_equal_one_pass(spark):
     assert sorted(map(tuple, table.collect())) == sorted(map(tuple, one_pass.collect()))
 
 
+def test_replayed_batches_change_nothing(spark, tmp_path):
+    silver = build_silver(state.raw_listings(spark, scale_dir("0.001")), keep=("scraped_at",)).withColumn(
+        "m", F.date_format("scraped_at", "yyyy-MM"))
+    lake = open_lake(spark, "replays", str(tmp_path / "lake"))
+    early, late = silver.where("m < '2026-01'"), silver.where("m >= '2026-01'")
+    for part in (early, late, early):
+        merged = state.merge_feature_batches(lake, part, "m", "features")
+    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, LS.merged_by_batches(silver, "m").collect()))
+    raw = state.raw_listings(spark, scale_dir("0.001"))
+    for part in (raw.where("scraped_at >= '2026-01-01'"), raw.where("scraped_at < '2026-02-01'")):  # late rows last
+        current = state.latest_listing_state(lake, part)
+    assert sorted(map(str, current.collect())) == sorted(map(str, LS.latest_per_listing(raw).collect()))
+
+
 def test_approximate_aggregates_within_bounds(spark, duck):
     root = scale_dir("0.1")
     duck_views(duck, root)
