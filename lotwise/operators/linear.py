@@ -292,3 +292,24 @@ def error_metrics(sums: DataFrame, rows: DataFrame, label: str = L.LABEL) -> Dat
         F.sqrt(F.col("sq_err") / n).alias("rmse"),
         F.when(sst_col != 0, 1 - F.col("sq_err") / sst_col).alias("r2"),
     )
+
+
+def score_own_version(rows: DataFrame, weights: DataFrame, out: str = "predictions") -> DataFrame:
+    """Score each row with the linear version that it names in ``version``; null where that has no weights.
+
+    ``weights`` holds versions of one model. Levels are joined by version, so they never pass
+    through the driver; they are broadcast if their number allows it.
+    """
+    weights = weights.dropDuplicates(["version", "term", "level"])
+    levels = weights.where(F.col("term").isin(L.CATEGORICAL_FEATURES) & F.col("level").isNotNull()).select("version", "term", "level", "weight")
+    small = levels.count() <= BROADCAST_LEVEL_ROWS
+    numbers = [F.max(F.when(F.col("term") == t, F.col(c))).alias(f"_{t}_{c}") for t in L.NUMERIC_FEATURES for c in ("weight", "fill_value")]
+    heads = weights.groupBy("version").agg(F.sum(F.when(F.col("term") == INTERCEPT, F.col("weight")).otherwise(0.0)).alias("_base"), *numbers)
+    scored, total = rows.join(F.broadcast(heads), "version", "left"), F.col("_base")
+    for c in L.NUMERIC_FEATURES:
+        total = total + F.coalesce(F.coalesce(F.col(c).cast("double"), F.col(f"_{c}_fill_value")) * F.col(f"_{c}_weight"), F.lit(0.0))
+    for c in L.CATEGORICAL_FEATURES:
+        table = levels.where(F.col("term") == c).select("version", F.col("level").alias(c), F.col("weight").alias(f"_{c}"))
+        scored = scored.join(F.broadcast(table) if small else table, ["version", c], "left")
+        total = total + F.coalesce(F.col(f"_{c}"), F.lit(0.0))
+    return scored.select(*rows.columns, total.alias(out))

@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.functions import listing as L
 from lotwise.operators import linear
 from lotwise.operators import registry as R
-from lotwise.plans.features import feature_rows
+from lotwise.plans.features import feature_rows, publish_feature_table
 from lotwise.plans.lake import Lake, open_lake
-from lotwise.sources.catalog import append_table
 from lotwise.plans.registry import CURRENT_STAGES_SQL, STAGING_EVENTS_SQL, current_model_stages
 from lotwise.plans.features import LISTING_FEATURE_TABLE_SQL
 from lotwise.plans.registry import VERSION_AUDIT_SQL as VERSION_AUDIT_SQL_REF
@@ -20,16 +16,11 @@ from lotwise.plans.scoring import (
     BASELINE_MODEL, PRICE_ERROR_BY_VERSION_SQL, VERSION_PREDICTS_SQL, _scored_sql, version_predicts,
 )
 from lotwise.plans.listings import silver_listings
+from lotwise.plans.serving import SCORED_COLUMNS, highest_version, serve_batch, stored_signature
 from lotwise.sources.tables import MODEL_VERSIONS, MODEL_WEIGHTS, REGISTRY_EVENTS, read_table
 
-PREDICTIONS_TABLE = "listing_predictions"
 VALIDATIONS_TABLE = "version_validations"
 
-SCORED_COLUMNS = [
-    "model_name", "version", "uid", "Model", "Make", "YOM", "Color", "Used", "Transmission",
-    "Mileage", "Price", "Area", "City", "predictions",
-]
-
 _STAGED_BASELINE_SQL = f"""
 SELECT x.model_name, x.version FROM (
   SELECT s.model_name, max(s.version) AS version FROM ({CURRENT_STAGES_SQL}) AS s
@@ -192,16 +183,14 @@ def validate_model_version(spark: SparkSession, root: str) -> DataFrame:
     return tag_versions(open_lake(spark), validation_results(spark, root))
 
 
+def _has_weights(spark: SparkSession, root: str, model_name: str, version: int) -> bool:
+    return not _weights(spark, root).where((F.col("model_name") == model_name) & (F.col("version") == version)).isEmpty()
+
+
 def staged_version(spark: SparkSession, root: str, model_name: str = BASELINE_MODEL) -> int | None:
     """The highest version in Staging; None if there is none, or if that one has no weights to score with."""
-    highest = (
-        current_model_stages(spark, root)
-        .where((F.col("model_name") == model_name) & (F.col("stage") == R.STAGING))
-        .groupBy("model_name").agg(F.max("version").alias("version"))
-    )
-    weights = linear.versions_with_weights(_weights(spark, root))
-    row = highest.join(weights, ["model_name", "version"], "left_semi").select("version").first()
-    return None if row is None else row[0]
+    version = highest_version(current_model_stages(spark, root), model_name)
+    return version if version is not None and _has_weights(spark, root, model_name, version) else None
 
 
 def staged_scores(spark: SparkSession, root: str, model_name: str = BASELINE_MODEL) -> DataFrame:
@@ -217,27 +206,17 @@ def staged_scores(spark: SparkSession, root: str, model_name: str = BASELINE_MOD
     return linear.score_version(rows, _weights(spark, root), model_name, version).select(*SCORED_COLUMNS)
 
 
-def append_predictions(lake: Lake, scored: DataFrame, run_id: str) -> DataFrame:
-    """Append one run's rows to the predictions log, replacing an earlier attempt of the same run."""
-    batch = scored.withColumn("run_id", F.lit(run_id))
-    append_table(batch, lake.name(PREDICTIONS_TABLE), lake.path(PREDICTIONS_TABLE), batch_column="run_id")
-    return lake.read(PREDICTIONS_TABLE).where(F.col("run_id") == run_id).select(*SCORED_COLUMNS)
-
-
 def batch_score_staged_model(spark: SparkSession, root: str, model_name: str = BASELINE_MODEL,
                              run_id: str | None = None) -> DataFrame:
-    """Resolve the Staging version, score the feature table, append the rows to the predictions log.
-
-    Each call is a run of its own; pass the ``run_id`` of an interrupted run to replace its rows.
-    """
-    version = staged_version(spark, root, model_name)
-    scored = staged_scores(spark, root, model_name)
-    if version is None:
-        return scored
-    missing = [c for c in L.MODEL_FEATURES if c not in scored.columns]
-    if missing:
-        raise ValueError(f"inputs missing from the signature: {missing}")
-    return append_predictions(open_lake(spark), scored, run_id or uuid.uuid4().hex)
+    """Score the feature table with the linear version in Staging and append the rows to the predictions log."""
+    lake, weights = open_lake(spark), _weights(spark, root)
+    rows = publish_feature_table(lake, silver_listings(spark, root))
+    version = highest_version(current_model_stages(spark, root), model_name)
+    signature, score = None, None
+    if version is not None and _has_weights(spark, root, model_name, version):
+        signature = stored_signature(read_table(spark, root, MODEL_VERSIONS), model_name, version)
+        score = lambda df: linear.score_version(df, weights, model_name, version)
+    return serve_batch(lake, rows, model_name, version, signature, score, run_id)
 
 
 def dashboard_price_summary(spark: SparkSession, root: str) -> DataFrame:

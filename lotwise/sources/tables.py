@@ -13,6 +13,7 @@ CAR_LISTINGS = "car_listings"
 LANDED_FILES = "landed_files"
 MODEL_VERSIONS = "model_versions"
 MODEL_WEIGHTS = "model_weights"
+MODEL_TREES = "model_trees"
 STAGE_TRANSITIONS = "stage_transitions"
 REGISTRY_EVENTS = "registry_events"
 AUTOML_TRIALS = "automl_trials"

@@ -4,7 +4,7 @@ import math
 import os
 
 TABLES = [
-    "car_listings", "landed_files", "model_versions", "model_weights",
+    "car_listings", "landed_files", "model_versions", "model_weights", "model_trees",
     "stage_transitions", "registry_events", "automl_trials",
 ]
 
