@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.llm.components import connected_components
-from lotwise.llm.steps import written
+from lotwise.llm.steps import brief_shuffles, written
 from lotwise.llm.words import SPACED, blocks, hash_strings, mix, split_words, text_column, whole_windows, window_hashes
 
 SHINGLE_WORDS = 5
@@ -38,8 +38,8 @@ MIN_PERCENT = 80
 MAX_FREQUENT = 500_000
 #: A token is frequent from this many prefixes on.
 MIN_FREQUENT = 6
-#: Ids of documents with candidates, or of copies, go to every task up to this many, else they are joined by shuffle.
-MAX_BROADCAST_IDS = 1_000_000
+#: Ids of documents with candidates or of copies, and groups of copies, go to every task up to this many, else they are joined by shuffle.
+MAX_BROADCAST_ROWS = 1_000_000
 #: Documents under one key are compared in blocks of about this many, each two blocks in a group of their own.
 BLOCK_DOCUMENTS = 1000
 _BITMAP_BYTES = 128
@@ -214,13 +214,13 @@ def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return likely.select("a", "b", "x", "y").mapInArrow(compare, f"a {id_type}, b {id_type}")
 
 
-def _few_ids(ids: DataFrame) -> DataFrame:
-    """Ids to join with, sent to every task if their number allows it."""
-    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+def _if_few(rows: DataFrame) -> DataFrame:
+    """Rows to join with, sent to every task if their number allows it."""
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
 
 
-def group_similar(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
-    """Per document: ``n_shingles`` and ``component_id``, the smallest id it is linked with over any number of steps."""
+def _grouped(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Token counts by row, the ``original`` that each document is a copy of, and the groups of originals."""
     spark = docs.sparkSession
     summary = written(summarize(docs, width, percent))
     documents = summary.where("n_shingles is not null")
@@ -232,15 +232,16 @@ def group_similar(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MI
 
     # Documents with equal sets are one from here on, named after the smallest id.
     known = documents.where("doc_id is not null").groupBy("doc_id").agg(F.max(F.struct("n_shingles", "low", "high")).alias("s")).select("doc_id", "s.*")
-    same = known.where("n_shingles > 0").groupBy("n_shingles", "low", "high").agg(F.min("doc_id").alias("original"))
-    known = known.join(same, ["n_shingles", "low", "high"], "left").select("doc_id", "n_shingles", F.coalesce("original", "doc_id").alias("original")).checkpoint()
-    copies = _few_ids(known.where("doc_id != original").select("doc_id"))
+    same = known.where("n_shingles > 0").groupBy("n_shingles", "low", "high").agg(
+        F.min("doc_id").alias("original"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    known = known.join(_if_few(same), ["n_shingles", "low", "high"], "left").select("doc_id", "n_shingles", F.coalesce("original", "doc_id").alias("original")).checkpoint()
+    copies = _if_few(known.where("doc_id != original").select("doc_id"))
 
     keys = written(index_keys(docs, frequent, width, percent).where("doc_id is not null").join(copies, "doc_id", "left_anti"))
     shared = keys.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low != high").select("key")
     entries = written(keys.join(shared, "key").select("key", "doc_id"))
 
-    ids = _few_ids(entries.select("doc_id").distinct())
+    ids = _if_few(entries.select("doc_id").distinct())
     sets = packed_sets(docs.join(ids, "doc_id", "left_semi"), width).groupBy("doc_id").agg(
         F.max(F.struct(F.length("tokens").alias("n"), "tokens", "bitmap")).alias("s")).select("doc_id", "s.tokens", "s.bitmap").checkpoint()
     sketches = sets.select("doc_id", (F.length("tokens") / _KEPT_BYTES).cast("long").alias("n_tokens"), "bitmap")
@@ -259,7 +260,13 @@ def group_similar(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MI
             pairs = possible_pairs(entries.join(sketches, "doc_id"), percent)
         links = links.union(verify(pairs.select("a", "b"), sets, percent)).checkpoint()
         groups = connected_components(links)
+    return documents, known, groups
+
 
+def group_similar(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
+    """Per document: ``n_shingles`` and ``component_id``, the smallest id it is linked with over any number of steps."""
+    with brief_shuffles(docs.sparkSession):
+        documents, known, groups = _grouped(docs, width, percent)
     groups = groups.withColumnRenamed("node", "original")
     grouped = known.join(groups, "original", "left").select("doc_id", F.coalesce("component", "original").alias("component_id"))
     return documents.select("doc_id", "n_shingles").join(grouped, "doc_id", "left")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.session import job_folder
 
@@ -16,3 +19,20 @@ def written(result: DataFrame) -> DataFrame:
     folder = job_folder(result.sparkSession, "step", fresh=True)
     result.write.parquet(folder)
     return result.sparkSession.read.schema(result.schema).parquet(folder)
+
+
+@contextmanager
+def brief_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Delete the shuffle files of each result as soon as it is complete.
+
+    Otherwise they stay until the driver collects garbage, and the steps of a long job pile
+    up on disk. It holds for results made and computed in this block; to compute one of them
+    again means to shuffle again.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
