@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lotwise.llm.steps import written
 from lotwise.llm.words import ALPHANUMERIC, blocks, hash_strings, split_words, text_column
 
 WINDOW = 10
@@ -206,12 +207,13 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, cut:
     """Search every document for each run of ``window`` words of each item (shorter items whole).
 
     Adds ``n_words``, ``spans`` (hit word ranges) and ``items`` (ids found). With ``cut``,
-    ``text`` comes back without the passages. However many items there are, a task holds
-    one block of them at a time.
+    ``text`` comes back without the passages. However many items there are, the driver and
+    each task hold one block of them at a time: what one block finds is written before the
+    next is read.
     """
     docs = docs.drop("n_words", "spans", "items")
-    for ids, texts in _item_blocks(items):
-        docs = _search(docs, read_passages(ids, texts, window))
+    for number, (ids, texts) in enumerate(_item_blocks(items)):
+        docs = _search(written(docs) if number else docs, read_passages(ids, texts, window))
     if cut:  # a Python function for the few documents that have a passage
         shorter = F.udf(cut_words, "string")("text", "spans")
         docs = docs.withColumn("text", F.when(F.size("spans") > 0, shorter).otherwise(F.col("text")))
@@ -219,10 +221,10 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, cut:
 
 
 def _search(docs: DataFrame, passages: Passages) -> DataFrame:
-    again = "spans" in docs.columns
+    names, again = docs.columns, "spans" in docs.columns
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, "text"):
+        for batch in blocks((b.rename_columns(names) for b in batches), "text"):
             n_words, spans, items = search_block(text_column(batch, "text"), passages)
             spans, items = [s.tolist() for s in spans], [i.tolist() for i in items]
             if again:
@@ -237,4 +239,6 @@ def _search(docs: DataFrame, passages: Passages) -> DataFrame:
                 names=[*batch.schema.names, "n_words", "spans", "items"])
 
     base = docs.drop("n_words", "spans", "items")
-    return docs.mapInArrow(search, StructType([*base.schema, *StructType.fromDDL(_FOUND)]))
+    # Spark can't pass columns with a dot in their names, so they go by number.
+    numbered = docs.toDF(*(f"c{i}" for i in range(len(names))))
+    return numbered.mapInArrow(search, StructType([*base.schema, *StructType.fromDDL(_FOUND)]))
