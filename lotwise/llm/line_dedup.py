@@ -8,8 +8,8 @@ half with a different line emit variants, and only for the other half.
 
 Defined results: a line's place is its document's id, then its number. A line goes if any
 earlier line is equal or one edit away, whether or not that one stays. Lines under
-``MIN_CHARS`` characters only go if an earlier one is equal, as one edit makes a different
-word of a short line. Blank lines stay; they part paragraphs. Rows that share an id share
+``min_chars`` characters only go if an earlier one is equal, as one edit makes a different
+word of a short line; with 0, an edit is allowed in every line. Blank lines stay; they part paragraphs. Rows that share an id share
 their places, so they don't displace each other. Rows without an id or a text are left as
 they are. All columns stay; ``n_lines`` and ``n_removed`` replace columns of the same names.
 """
@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Shorter lines have no near copies, only exact ones.
+#: Unless told otherwise, shorter lines have no near copies, only exact ones.
 MIN_CHARS = 20
 #: Half-line keys are sent to every task up to this many (16 MB); beyond it they are joined by shuffle.
 MAX_BROADCAST_KEYS = 1_000_000
@@ -49,9 +49,9 @@ def _halves(line: Column) -> Column:
     return F.when(n % (2 * _STEP) == 0, F.array(*same_cut, *(half(n - 1, last) for last in (False, True)))).otherwise(F.array(*same_cut))
 
 
-def near_copies(places: DataFrame) -> DataFrame:
+def near_copies(places: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """The keys of lines that have an earlier line one edit away."""
-    places = places.where(F.length("line") >= MIN_CHARS)
+    places = places.where(F.length("line") >= min_chars)
     halves = places.select("key", "line", "place", F.explode(_halves(F.col("line"))).alias("h")).select("key", "line", "place", "h.*")
     shared = halves.groupBy("half").agg(F.min("key.a").alias("low"), F.max("key.a").alias("high")).where("low != high").select("half").checkpoint()
     if shared.count() <= MAX_BROADCAST_KEYS:
@@ -88,22 +88,31 @@ def near_copies(places: DataFrame) -> DataFrame:
     )
 
 
-def remove_repeated_lines(docs: DataFrame) -> DataFrame:
+def _without(lines: Column, removed: Column) -> Column:
+    """The text of ``lines`` but for the numbers in ``removed``, in time that grows with their number."""
+    numbers = F.sequence(F.lit(0), F.size(lines) - 1)
+    # Each line's number, doubled, and odd where it goes.
+    marks = F.sort_array(F.concat(
+        F.transform(F.array_except(numbers, removed), lambda i: 2 * i), F.transform(removed, lambda i: 2 * i + 1)))
+    return F.array_join(F.zip_with(lines, marks, lambda line, mark: F.when(mark % 2 == 0, line)), "\n")
+
+
+def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """Documents without the lines that an earlier line makes superfluous."""
     docs = docs.drop("n_lines", "n_removed")
     places = _places(docs)
     earliest = places.groupBy("key").agg(F.min("place").alias("earliest"), F.count(F.lit(1)).alias("n")).where("n > 1").select("key", "earliest")
-    near = near_copies(places).withColumn("near", F.lit(True))
+    near = near_copies(places, min_chars).withColumn("near", F.lit(True))
     superfluous = earliest.join(near, "key", "full")
     removed = (
         places.select("key", "place").join(superfluous, "key")
         .where("near or place != earliest")
-        .groupBy("place.doc_id").agg(F.collect_set("place.number").alias("_removed"))
+        .groupBy("place.doc_id").agg(F.collect_set("place.number").alias("removed"))
     )
-    lines = F.split("text", "\n", -1)
-    kept = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains("_removed", i)), "\n")
-    joined = docs.join(removed, "doc_id", "left")
+    joined = docs.select("doc_id", F.struct("*").alias("doc")).join(removed, "doc_id", "left")
+    text, lines = F.col("doc.text"), F.split("doc.text", "\n", -1)
+    kept = F.when(F.col("removed").isNull(), text).otherwise(_without(lines, F.col("removed")))
     return joined.select(
-        *(F.when(F.col("_removed").isNull(), F.col("text")).otherwise(kept).alias("text") if c == "text" else F.col(c) for c in docs.columns),
+        *(kept.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns),
         F.coalesce(F.size(lines), F.lit(0)).cast("long").alias("n_lines"),
-        F.coalesce(F.size("_removed"), F.lit(0)).cast("long").alias("n_removed"))
+        F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_removed"))
