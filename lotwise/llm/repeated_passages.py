@@ -157,9 +157,8 @@ def _cut(texts: DataFrame, length: int) -> DataFrame:
 def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES, anchor: int = ANCHOR_BYTES) -> DataFrame:
     """Documents with what is left of their bytes (``kept``) and how much went."""
     docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept")
-    text = F.coalesce("text", F.lit(""))
-    keyed = docs.withColumn("_key", F.unhex(F.md5(text)))
-    texts = keyed.where(F.octet_length("text") >= length).select(F.col("_key").alias("key"), "text")
+    key = F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("key")
+    texts = docs.where(F.octet_length("text") >= length).select(key, "text")
     copies = texts.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key", F.lit(True).alias("copied"))
 
     # Copies of a text count once here: they put each anchor at the same place.
@@ -175,13 +174,14 @@ def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES, ancho
     twice = passages.groupBy("passage").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("passage")
     places = passages.join(twice, "passage").groupBy("key").agg(F.collect_list("begin").alias("places"))
     cut = _cut(work.join(places, "key", "left").withColumn("places", F.coalesce("places", F.array().cast("array<int>"))), length)
-    cut = cut.join(copies, "key", "full").withColumnRenamed("key", "_key")
+    cut = cut.join(copies, "key", "full")
 
+    text = F.coalesce("doc.text", F.lit(""))
     whole = F.encode(text, "UTF-8")
     n_bytes = F.octet_length(text).cast("long")
     copied = F.coalesce("copied", F.lit(False))
-    return keyed.join(cut, "_key", "left").select(
-        *docs.columns, n_bytes.alias("n_bytes"),
+    return docs.select(key, F.struct("*").alias("doc")).join(cut, "key", "left").select(
+        "doc.*", n_bytes.alias("n_bytes"),
         F.when(copied, n_bytes).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
         F.when(copied, 1).otherwise(F.coalesce("n_spans", F.lit(0))).cast("long").alias("n_spans"),
         F.when(copied, F.encode(F.lit(""), "UTF-8")).otherwise(F.coalesce("kept", whole)).alias("kept"))

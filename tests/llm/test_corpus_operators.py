@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import without_near_copies, without_repeated_lines
+from lotwise.llm import contamination
 from lotwise.llm.chat import read_trainable, read_turns, reply_examples
 from lotwise.llm.contamination import find_passages
 from lotwise.llm.line_dedup import remove_repeated_lines
@@ -69,15 +70,14 @@ def test_repeated_passages_equal_brute_force(docs):
         assert (row["n_bytes"], row["n_removed"], bytes(row["kept"])) == (len(text), len(covered), kept)
 
 
-def test_benchmark_passages_equal_brute_force(spark, docs):
+def test_benchmark_passages_equal_brute_force(spark, docs, monkeypatch):
     items = [(1, _text(3, 15)), (2, "ONE, two!"), (3, None), (4, "nowhere at all"), (5, _text(1, 300)[-90:]), (5, _text(3, 15))]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", _lower(t))
-    for row in find_passages(docs, benchmark).collect():
-        text = next(r["text"] for r in docs.where(F.col("doc_id") == row["doc_id"]).collect()) if row["doc_id"] in (3, 203, 204, 1, 200) else None
-        if text is None:
-            continue
-        words, hit, named = split(text), set(), set()
+    rows = find_passages(docs, benchmark).collect()
+    assert len(rows) == docs.count()
+    for row in rows:
+        words, hit, named = split(row["text"]), set(), set()
         for item, item_text in items:
             w = split(item_text)
             for window in [w[i : i + 10] for i in range(max(1 if w else 0, len(w) - 9))]:
@@ -89,6 +89,8 @@ def test_benchmark_passages_equal_brute_force(spark, docs):
         assert {i for s in row["spans"] for i in range(s["start"], s["end"])} == hit
         assert set(row["items"]) == named
     assert find_passages(docs.where("doc_id = 203"), benchmark, cut=True).first()["text"] == ""
+    monkeypatch.setattr(contamination, "ITEM_BLOCK_BYTES", 1)  # each item in a block of its own
+    assert sorted(find_passages(docs, benchmark).collect()) == sorted(rows)
 
 
 def test_repeated_lines_go_but_the_earliest(spark):
@@ -107,6 +109,51 @@ def test_short_lines_go_only_if_an_earlier_one_is_equal(spark):
     assert kept == {1: (rows[0][1], 0), 2: ("\nHomes\n \n\r", 1), 3: ("é", 3)}
 
 
+def _one_edit_apart(a, b):
+    if len(a) < len(b):
+        a, b = b, a
+    same = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(b))
+    return a != b and len(a) - len(b) <= 1 and a[same + 1 :] == b[same + len(b) - len(a) + 1 :]
+
+
+@pytest.mark.parametrize("min_chars", [0, 20])
+def test_repeated_lines_equal_brute_force(spark, min_chars):
+    rng = np.random.default_rng(5)
+    stock = ["".join(rng.choice(list("ab é"), n)) for n in (1, 2, 3, 15, 16, 17, 19, 20, 21, 31, 32, 33, 48) for _ in range(2)]
+    def line():
+        text, at = str(rng.choice(stock)), int(rng.integers(0, 48))
+        return [text, text[:at] + text[at + 1 :], text[:at] + "x" + text[at:], text[:at] + "y" + text[at + 1 :]][rng.integers(0, 4)]
+    rows = [(i, "\n".join(line() for _ in range(8))) for i in range(25)]
+    earlier, expected = [], {}
+    for i, text in rows:
+        kept = []
+        for one in text.split("\n"):
+            long = [e for e in earlier if min(len(e), len(one)) >= min_chars]
+            if not one.strip() or not (one in earlier or any(_one_edit_apart(one, e) for e in long)):
+                kept.append(one)
+            if one.strip():
+                earlier.append(one)
+        expected[i] = "\n".join(kept)
+    found = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), min_chars).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == expected
+
+
+def test_a_text_of_many_repeated_lines_takes_time_in_proportion(spark):
+    rows = [(i, "\n".join(["the same line over and over"] * 100_000)) for i in range(2)]
+    found = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["n_removed"], r["text"]) for r in found} == {(99_999, "the same line over and over"), (100_000, "")}
+
+
+def test_columns_named_like_those_of_the_work_stay(spark, docs):
+    names = ("key", "_key", "copied", "kept", "removed", "_removed", "runs", "places", "line", "near", "doc", "n_words", "spans", "items", "a.b")
+    odd = docs.withColumns({name: F.concat(F.lit(name), "doc_id") for name in names})
+    benchmark = spark.createDataFrame([(1, _text(3, 15))], "item_id long, text string")
+    for found, replaced in ((remove_repeated_passages(odd), {"kept"}), (remove_repeated_lines(odd), set()),
+                            (find_passages(odd, benchmark), {"n_words", "spans", "items"})):
+        for row in found.collect():
+            assert all(row[name] == f"{name}{row['doc_id']}" for name in names if name not in replaced)
+
+
 def test_copies_go_though_rows_share_an_id_or_have_none(spark):
     texts = [_text(i, 60) for i in range(3)]
     rows = [(1, texts[0]), (1, texts[0]), (1, texts[1]), (None, texts[0]), (None, texts[2]), (None, texts[2]), (2, texts[1]), (3, None)]
@@ -149,6 +196,21 @@ def test_line_labels_separate_text_from_clutter(spark):
     assert all(kept[i] == (i % 3 != 0) for i in range(100, 150)) and not kept[900]
 
 
+def test_counts_of_a_text_equal_plain_ones(spark, docs):
+    labels = docs.selectExpr("doc_id", "int(doc_id % 2) as quality")
+    more = [(300, "a b\na b\n\n a b\n#*$%&|<>\n"), (301, " ".join(WORDS[i % 10] for i in range(60))), (302, " ".join(WORDS[:12] + WORDS[20:40] + WORDS[:9]))]
+    for row in judge_lines(docs.union(spark.createDataFrame(more, docs.schema)), train_line_model(docs, labels)).collect():
+        text = dict([*map(tuple, docs.collect()), *more])[row["doc_id"]] or ""
+        word = re.compile(r"[^\x20\x09-\x0D]+")
+        words, lines = word.findall(text), [line for line in text.split("\n") if word.search(line)]
+        windows = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
+        often = Counter(windows)
+        repeated = {k for i, w in enumerate(windows) if often[w] > 1 for k in range(i, i + 8)}
+        assert (row["n_words"], row["word_chars"], row["n_symbols"], row["n_dup_lines"], row["n_repeat_words"]) == (
+            len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated))
+        assert row["base_failed"] == (len(words) < 20 or 100 * len(repeated) > 30 * len(words))
+
+
 def test_mined_url_rules_and_listed_ones(spark):
     urls = [(f"http://s{i % 7}.example.org/{'win' if i % 5 == 0 else 'en'}/{i}", i % 5 == 0) for i in range(400)]
     rules = mine_rules(spark.createDataFrame(urls, "url string, bad boolean"))
@@ -192,8 +254,14 @@ def test_chat_examples_can_be_read_back(spark):
         assert "".join(r["trained"] for r in rows if r["conv_id"] == conversation) == "".join(t for r, t in own if r == "assistant")
 
 
-def test_empty_tables(spark, docs):
+def test_empty_tables(spark, docs, tmp_path):
     empty, labels = docs.limit(0), spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert group_similar(empty).count() == remove_repeated_passages(empty).count() == remove_repeated_lines(empty).count() == 0
     assert judge_lines(empty, train_line_model(empty, labels)).count() == score_toxicity(empty, train_toxicity(empty, labels)).count() == 0
     assert judge_urls(spark.createDataFrame([], "url string"), mine_rules(spark.createDataFrame([], "url string, bad boolean")), []).count() == 0
+    items = spark.createDataFrame([(1, "one two")], "item_id long, text string")
+    assert find_passages(empty, items).count() == 0
+    assert all(r["spans"] == [] for r in find_passages(docs, items.limit(0)).collect())
+    assert reply_examples(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
+    write_archive(spark.createDataFrame([], "page_id long, url string, html string"), f"{tmp_path}/archive")
+    assert read_archive(spark, f"{tmp_path}/archive").count() == 0
