@@ -19,6 +19,7 @@ import io
 import re
 import zipfile
 from collections.abc import Iterator
+from decimal import Decimal
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -115,11 +116,13 @@ def _first_sheet_path(book: zipfile.ZipFile) -> str:
     raise KeyError(rid)
 
 
-def _number_text(raw: str) -> str:
-    value = float(raw)
-    if value.is_integer() and abs(value) < 1e17:
-        return str(int(value))
-    return repr(value)
+def _number_text(raw: str) -> str | None:
+    """The shortest plain decimal text of a number cell; none if it holds no number."""
+    try:
+        value = float(raw) + 0.0  # no negative zero
+    except ValueError:
+        return None
+    return format(Decimal(repr(value)), "f").removesuffix(".0")
 
 
 def _whole_number(raw: str) -> str | None:
@@ -135,13 +138,16 @@ def _whole_number(raw: str) -> str | None:
 
 
 def workbook_records(path: str, content: bytes) -> list[dict]:
-    """Rows of the first sheet of one .xlsx workbook; row 1 names the columns."""
+    """Rows of the first sheet of one .xlsx workbook; row 1 names the columns.
+
+    A cell that is empty or refers to a text that the workbook lacks is null.
+    """
     try:
         book = zipfile.ZipFile(io.BytesIO(bytes(content)))
-        shared: list[str] = []
+        shared: dict[str, str] = {}
         if "xl/sharedStrings.xml" in book.namelist():
             sst = ElementTree.fromstring(book.read("xl/sharedStrings.xml"))
-            shared = [_text_of(si) for si in sst.findall("m:si", _NS)]
+            shared = {str(i): _text_of(si) for i, si in enumerate(sst.findall("m:si", _NS))}
         sheet = ElementTree.fromstring(book.read(_first_sheet_path(book)))
     except Exception:
         return [_status_row(path, STATUS_UNREADABLE, 0)]
@@ -158,9 +164,9 @@ def workbook_records(path: str, content: bytes) -> list[dict]:
                 continue
             v = c.find("m:v", _NS)
             if v is None or v.text is None:
-                continue
-            if kind == "s":
-                cells[col] = ("s", shared[int(v.text)])
+                cells[col] = ("s", None)
+            elif kind == "s":
+                cells[col] = ("s", shared.get(v.text.strip()))
             elif kind in ("str", "e"):
                 cells[col] = ("s", v.text)
             elif kind == "b":

@@ -142,3 +142,12 @@ def test_audit_and_ingest_agree_on_landed_files(spark, sf):
     assert ingest.ingest_listing_files(spark, root).count() == first
     archive = ingest.land_listing_files(spark, root)
     assert archive.count() == len(files)
+
+
+def test_odd_workbook_cells_are_null_and_keep_their_row(spark):
+    header = {"A": ("inline", "Model"), "B": ("inline", "Mileage"), "C": ("inline", "Price")}
+    unknown_text, empty_cell = {"A": ("s", 99), "B": ("n", "0.00001"), "C": ("n", "7")}, {"B": ("n", "")}
+    no_number = {"A": ("inline", "Fit"), "B": ("n", "1e20"), "C": ("n", "seven")}
+    book = xlsx_bytes([("Sheet1", [header, unknown_text, empty_cell, no_number])], [])
+    got = X.listing_rows(X.decode_files(files_frame(spark, [("/l/odd.xlsx", book)]), "xlsx")).select("Model", "Mileage", "Price")
+    assert rows(got) == sorted([(None, "0.00001", 7), (None, None, None), ("Fit", "100000000000000000000", None)], key=repr)
