@@ -206,19 +206,24 @@ def staged_scores(spark: SparkSession, root: str, model_name: str = BASELINE_MOD
     return linear.score_version(rows, _weights(spark, root), model_name, version).select(*SCORED_COLUMNS)
 
 
-def batch_score_staged_model(spark: SparkSession, root: str, model_name: str = BASELINE_MODEL,
-                             run_id: str | None = None) -> DataFrame:
-    """Score the feature table with the linear version in Staging and append the rows to the predictions log."""
-    lake, weights = open_lake(spark), _weights(spark, root)
-    rows = publish_feature_table(lake, silver_listings(spark, root))
+def score_with_staged(lake: Lake, rows: DataFrame, root: str, model_name: str = BASELINE_MODEL, run_id: str | None = None) -> DataFrame:
+    """Score feature-table rows with the linear version in Staging and append them to the lake's predictions log."""
+    spark = lake.spark
     version = highest_version(current_model_stages(spark, root), model_name)
     signature, score = None, None
     if version is not None and _has_weights(spark, root, model_name, version):
         signature = stored_signature(read_table(spark, root, MODEL_VERSIONS), model_name, version)
-        score = lambda df: linear.score_version(df, weights, model_name, version)
+        score = lambda df: linear.score_version(df, _weights(spark, root), model_name, version)
     return serve_batch(lake, rows, model_name, version, signature, score, run_id)
 
 
+def batch_score_staged_model(spark: SparkSession, root: str, model_name: str = BASELINE_MODEL,
+                             run_id: str | None = None) -> DataFrame:
+    """Score the feature table with the linear version in Staging and append the rows to the predictions log."""
+    lake = open_lake(spark)
+    return score_with_staged(lake, publish_feature_table(lake, silver_listings(spark, root)), root, model_name, run_id)
+
+
 def dashboard_price_summary(spark: SparkSession, root: str) -> DataFrame:
     scored = staged_scores(spark, root)
     return scored.groupBy("Make", "City").agg(
