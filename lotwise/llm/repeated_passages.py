@@ -3,8 +3,9 @@
 A passage is named by its anchor: of the shorter strings inside it, the one with the least
 hash. Equal passages have equal anchors at the same place, so passages only need to be
 looked for where an anchor repeats, one anchor for about fifty bytes. Where all
-surroundings of an anchor are alike, all passages around it repeat; elsewhere the passages
-are compared one by one.
+surroundings of an anchor are alike, all passages around it repeat. The same holds for any
+surroundings that occur twice. Only where they differ are passages compared one by one, and
+there each kind of surroundings is listed once, however often it occurs.
 
 Passages are byte strings of UTF-8 and never cross documents. They are judged on the
 input as it is, so every copy goes, the first as well.
@@ -17,14 +18,14 @@ replace columns of the same names.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.llm.steps import written
+from lotwise.llm.steps import brief_shuffles, written
 from lotwise.llm.words import blocks, mix, powers, text_bytes, text_column
 
 PASSAGE_BYTES = 200
@@ -95,93 +96,96 @@ def _runs(texts: DataFrame, length: int, anchor: int) -> DataFrame:
                  pa.array((begin - first[row]).astype(np.int32)), pa.array((last - first[row]).astype(np.int32))],
                 names=["anchor", "around", "key", "begin", "last"])
 
-    return texts.mapInArrow(read, "anchor long, around long, key binary, begin int, last int")
+    return texts.mapInArrow(read, "anchor long, around long, key long, begin int, last int")
 
 
-def _single_passages(texts: DataFrame, length: int) -> DataFrame:
-    """Every passage of the open runs of ``texts``, by hash and place."""
+def _list_passages(texts: DataFrame, length: int) -> DataFrame:
+    """Every passage of the ``runs`` of each text: its hash, its surroundings and its place in the run."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):
             data, first = text_bytes(text_column(batch, "text"))
-            rows, places = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            for row, runs in enumerate(batch.column("runs")):
-                begin, last = _ranges_of(runs, wanted=False)
-                size = last - begin + 1
-                places.append(np.arange(size.sum()) - np.repeat(np.cumsum(size) - size - begin, size))
-                rows.append(np.full(len(places[-1]), row))
-            row, place = np.concatenate(rows), np.concatenate(places)
-            for a in range(0, len(row), 1 << 20):
-                r, p = row[a : a + (1 << 20)], place[a : a + (1 << 20)]
-                if a == 0:
-                    hashes = ByteHashes(data)
-                found = hashes.of(first[r] + p, first[r] + p + length)
-                yield pa.record_batch([pa.array(found.view(np.int64)), batch.column(0).take(pa.array(r)), pa.array(p.astype(np.int32))],
-                                      names=["passage", "key", "begin"])
-
-    return texts.mapInArrow(read, "passage long, key binary, begin int")
-
-
-def _ranges_of(runs: pa.Scalar, wanted: bool) -> tuple[np.ndarray, np.ndarray]:
-    """First and last passages of the runs that are (or are not) repeated as a whole."""
-    values = runs.values
-    if values is None or not len(values):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    chosen = values.field("whole").to_numpy(zero_copy_only=False) == wanted
-    return tuple(values.field(name).to_numpy(zero_copy_only=False)[chosen].astype(np.int64) for name in ("begin", "last"))
-
-
-def _cut(texts: DataFrame, length: int) -> DataFrame:
-    """Remove what the repeated passages of each text cover."""
+            hashes = ByteHashes(data)
+            runs = batch.column("runs")
+            row = np.repeat(np.arange(len(runs)), runs.value_lengths().to_numpy())
+            around, begin, last, single = (runs.flatten().field(i) for i in range(4))
+            start = first[row] + begin.to_numpy()
+            size = last.to_numpy() - begin.to_numpy() + 1
+            ends = np.cumsum(size)
+            for a in range(0, len(size), 1 << 13):  # a run has at most ``length`` passages
+                some = slice(a, a + (1 << 13))
+                run = np.repeat(np.arange(len(size))[some], size[some])
+                place = np.arange(len(run)) - np.repeat(ends[some] - size[some] - (ends[a] - size[a]), size[some])
+                at = start[run] + place
+                yield pa.record_batch(
+                    [pa.array(hashes.of(at, at + length).view(np.int64)), around.take(pa.array(run)), pa.array(place.astype(np.int32)), single.take(pa.array(run))],
+                    names=["passage", "around", "place", "single"])
+
+    return texts.select("key", "text", "runs").mapInArrow(read, "passage long, around long, place int, single boolean")
+
+
+def _cutter(length: int) -> Callable[..., Column]:
+    """A function that removes what the passages of some ranges cover from a text."""
+
+    @F.arrow_udf("n_removed long, n_spans long, kept binary")
+    def cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
+        removed, spans, kept = [], [], []
+        for text, found in zip(texts, ranges):
+            if not found.is_valid:
+                removed.append(None), spans.append(None), kept.append(None)
+                continue
+            data = np.frombuffer(text.as_buffer(), np.uint8)
+            edges = np.zeros(len(data) + 1, np.int32)
+            np.add.at(edges, found.values.field("begin").to_numpy(), 1)
+            np.add.at(edges, found.values.field("last").to_numpy() + length, -1)
+            covered = np.cumsum(edges)[:-1] > 0
+            removed.append(int(covered.sum()))
+            spans.append(int(covered[0]) + int((covered[1:] & ~covered[:-1]).sum()))
+            kept.append(data[~covered].tobytes())
+        return pa.StructArray.from_arrays([pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.binary())],
+                                          names=["n_removed", "n_spans", "kept"])
+
+    return cut
+
+
+def repeated_ranges(docs: DataFrame, length: int, anchor: int) -> DataFrame:
+    """By hash of the text (``key``), the first and last begins of ``ranges`` of repeated passages."""
+    texts = docs.where(F.octet_length("text") >= length).select(F.xxhash64("text").alias("key"), "text")
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, "text"):
-            data, first = text_bytes(text_column(batch, "text"))
-            removed, spans, kept = [], [], []
-            for a, z, runs, places in zip(first[:-1], first[1:], batch.column("runs"), batch.column("places")):
-                edges = np.zeros(z - a + 1, np.int64)
-                begin, last = _ranges_of(runs, wanted=True)
-                single = places.values.to_numpy().astype(np.int64) if places.values is not None else np.zeros(0, np.int64)
-                np.add.at(edges, np.concatenate((begin, single)), 1)
-                np.add.at(edges, np.concatenate((last, single)) + length, -1)
-                covered = np.cumsum(edges)[:-1] > 0
-                removed.append(int(covered.sum()))
-                spans.append(int(covered[:1].sum() + (covered[1:] & ~covered[:-1]).sum()))
-                kept.append(data[a:z][~covered].tobytes())
-            yield pa.record_batch([batch.column(0), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.binary())],
-                                  names=["key", "n_removed", "n_spans", "kept"])
-
-    return texts.select("key", "text", "runs", "places").mapInArrow(read, "key binary, n_removed long, n_spans long, kept binary")
+    # Copies of a text count once here: they put each anchor at the same place.
+    runs, place = _runs(texts, length, anchor), F.xxhash64("key", "begin")
+    repeated = written(runs.groupBy("anchor").agg(
+        F.min("around").alias("low"), F.max("around").alias("high"), F.min(place).alias("first"), F.max(place).alias("last")
+    ).where("first != last").select("anchor", F.expr("low != high").alias("unlike")))
+    found = written(runs.join(repeated, "anchor").select("key", "begin", "last", F.when(F.col("unlike"), F.col("around")).alias("around")).distinct())
+
+    kinds = written(found.where("around is not null").groupBy("around").agg(
+        F.min(F.struct("key", "begin", "last")).alias("at"), (F.count(F.lit(1)) == 1).alias("single")).select("around", "at.*", "single"))
+    to_list = kinds.groupBy("key").agg(F.collect_list(F.struct("around", "begin", "last", "single")).alias("runs"))
+    passages = written(_list_passages(texts.groupBy("key").agg(F.first("text").alias("text")).join(to_list, "key"), length))
+    # One run never holds a passage twice, so a repeated one has two kinds of surroundings.
+    twice = written(passages.groupBy("passage").agg(F.min("around").alias("low"), F.max("around").alias("high")).where("low != high").select("passage"))
+    places = passages.where("single").join(twice, "passage").select("around", "place")
+
+    begin = F.col("begin") + F.col("place")
+    whole = texts.select("key", F.octet_length("text").alias("n")).groupBy("key").agg(F.max("n").alias("n"), F.count(F.lit(1)).alias("copies"))
+    ranges = (
+        found.where("around is null").select("key", "begin", "last")
+        .union(found.join(kinds.where("not single").select("around"), "around").select("key", "begin", "last"))
+        .union(places.join(kinds, "around").select("key", begin, begin))
+        .union(whole.where("copies > 1").select("key", F.lit(0), F.col("n") - length)))
+    return written(ranges.groupBy("key").agg(F.collect_list(F.struct("begin", "last")).alias("ranges")))
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES, anchor: int = ANCHOR_BYTES) -> DataFrame:
     """Documents with what is left of their bytes (``kept``) and how much went."""
     docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept")
-    key = F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("key")
-    texts = docs.where(F.octet_length("text") >= length).select(key, "text")
-    copies = texts.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key", F.lit(True).alias("copied"))
-
-    # Copies of a text count once here: they put each anchor at the same place.
-    runs = _runs(texts, length, anchor)
-    place = F.struct("key", "begin")
-    repeated = runs.groupBy("anchor").agg(
-        (F.min("around") == F.max("around")).alias("whole"), F.min(place).alias("low"), F.max(place).alias("high")
-    ).where("low != high").select("anchor", "whole")
-    found = runs.join(repeated, "anchor").groupBy("key").agg(F.collect_set(F.struct("begin", "last", "whole")).alias("runs"))
-    work = written(texts.join(found, "key").groupBy("key").agg(F.first("text").alias("text"), F.first("runs").alias("runs")))
-
-    passages = _single_passages(work.select("key", "text", "runs"), length)
-    twice = passages.groupBy("passage").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("passage")
-    places = passages.join(twice, "passage").groupBy("key").agg(F.collect_list("begin").alias("places"))
-    cut = _cut(work.join(places, "key", "left").withColumn("places", F.coalesce("places", F.array().cast("array<int>"))), length)
-    cut = cut.join(copies, "key", "full")
-
+    with brief_shuffles(docs.sparkSession):
+        ranges = repeated_ranges(docs, length, anchor)
     text = F.coalesce("doc.text", F.lit(""))
-    whole = F.encode(text, "UTF-8")
-    n_bytes = F.octet_length(text).cast("long")
-    copied = F.coalesce("copied", F.lit(False))
-    return docs.select(key, F.struct("*").alias("doc")).join(cut, "key", "left").select(
-        "doc.*", n_bytes.alias("n_bytes"),
-        F.when(copied, n_bytes).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
-        F.when(copied, 1).otherwise(F.coalesce("n_spans", F.lit(0))).cast("long").alias("n_spans"),
-        F.when(copied, F.encode(F.lit(""), "UTF-8")).otherwise(F.coalesce("kept", whole)).alias("kept"))
+    # Only texts with something to remove leave the JVM.
+    cut = _cutter(length)(F.when(F.col("ranges").isNotNull(), F.col("doc.text")), "ranges")
+    return docs.select(F.xxhash64("text").alias("key"), F.struct("*").alias("doc")).join(ranges, "key", "left").select("doc", cut.alias("cut")).select(
+        "doc.*", F.octet_length(text).cast("long").alias("n_bytes"),
+        F.coalesce("cut.n_removed", F.lit(0)).cast("long").alias("n_removed"), F.coalesce("cut.n_spans", F.lit(0)).cast("long").alias("n_spans"),
+        F.coalesce("cut.kept", F.encode(text, "UTF-8")).alias("kept"))
