@@ -19,10 +19,11 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -41,8 +42,14 @@ _ROWS_PER_WINDOW = 1_000_000
 _LEAST_WINDOWS = 16
 #: Words whose tokens a worker remembers between blocks.
 _REMEMBERED_WORDS = 200_000
+#: Words given to the tokenizer at once; what it returns takes much more memory than the tokens.
+_ENCODED_AT_ONCE = 2000
 
-_remembered: dict[str, dict[str, list[int]]] = {}
+_remembered: dict[str, dict[str, bytes]] = {}
+
+
+def _token_bytes(tokens: list[int]) -> bytes:
+    return array("I", tokens).tobytes()
 
 
 def _word_tokens(vocabulary: pa.Array, tokenizer_file: str, tokenizer: object) -> tuple[np.ndarray, np.ndarray]:
@@ -55,12 +62,12 @@ def _word_tokens(vocabulary: pa.Array, tokenizer_file: str, tokenizer: object) -
         new = words
     # Lower-case ASCII letters are one piece as they stand, so the model alone will do.
     simple = {w for w in new if w.isascii() and w.isalpha() and w.islower()}
-    known.update((w, [t.id for t in tokenizer.model.tokenize(w)]) for w in simple)
-    others = [w for w in new if w not in simple]
-    known.update(zip(others, (e.ids for e in tokenizer.encode_batch_fast(others, add_special_tokens=False))))
-    tokens = [known[w] for w in words] + [[END_TOKEN]]
-    first = np.concatenate(([0], np.cumsum(np.fromiter(map(len, tokens), np.int64, len(tokens)))))
-    return np.fromiter(chain.from_iterable(tokens), np.uint32, first[-1]), first
+    known.update((w, _token_bytes([t.id for t in tokenizer.model.tokenize(w)])) for w in simple)
+    for others in batched((w for w in new if w not in simple), _ENCODED_AT_ONCE):
+        known.update(zip(others, (_token_bytes(e.ids) for e in tokenizer.encode_batch_fast(list(others), add_special_tokens=False))))
+    tokens = [known[w] for w in words] + [_token_bytes([END_TOKEN])]
+    sizes = np.fromiter(map(len, tokens), np.int64, len(tokens)) // array("I").itemsize
+    return np.frombuffer(b"".join(tokens), np.uint32), np.concatenate(([0], np.cumsum(sizes)))
 
 
 _TRAILING = np.isin(np.arange(256), list(b".,!?*#$%&;:"))

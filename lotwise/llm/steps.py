@@ -36,3 +36,19 @@ def brief_shuffles(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(setting, before)
+
+
+@contextmanager
+def small_batches(spark: SparkSession, size: str = "4m") -> Iterator[None]:
+    """Send rows to Python in batches of about this size, for results computed in this block.
+
+    By default a batch has 10,000 rows. Executors hold a few batches of whole texts for each
+    core, and keep that memory for later steps.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
