@@ -18,7 +18,7 @@ from lotwise.llm.contamination import find_passages
 from lotwise.llm.line_dedup import remove_repeated_lines
 from lotwise.llm.packing import pack, tokenize_pieces
 from lotwise.llm.similar import group_similar
-from lotwise.llm.steps import written
+from lotwise.llm.steps import small_batches, written
 from lotwise.llm.toxicity import drop_toxic, train_toxicity
 from lotwise.session import job_folder
 
@@ -58,7 +58,8 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
         copies = group_similar(rows).where("component_id != doc_id").select("doc_id")
         return rows.join(copies, "doc_id", "left_anti").select(rows.columns)
 
-    return _by_row(docs, first_of_each)
+    with small_batches(spark):
+        return _by_row(docs, first_of_each)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -66,7 +67,8 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return pack(tokenize_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
+    with small_batches(spark):
+        return pack(tokenize_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
 
 
 STAGES = [
