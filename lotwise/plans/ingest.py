@@ -53,12 +53,12 @@ def read_listing_parquet_exports(spark: SparkSession, root: str) -> DataFrame:
     return X.listing_rows(X.decode_files(landed_files(spark, root), "parquet"))
 
 
-def file_audit(files: DataFrame) -> DataFrame:
-    """Per landed file: format, status, listing rows, content hash and the first identical file."""
-    statuses = None
-    for kind in ("csv", "xlsx", "parquet"):
-        part = X.file_statuses(X.decode_files(files, kind))
-        statuses = part if statuses is None else statuses.unionByName(part)
+def file_audit(files: DataFrame, decoded: DataFrame | None = None) -> DataFrame:
+    """Per landed file: format, status, listing rows, content hash and the first identical file.
+
+    ``decoded`` is what ``decode_exports`` made of the files, if that is already at hand.
+    """
+    statuses = X.file_statuses(X.decode_exports(files) if decoded is None else decoded)
     base = files.select(
         "path", "length", X.file_format().alias("format"),
         F.sha2(F.col("content"), 256).alias("content_sha256"),
@@ -96,10 +96,10 @@ def ingest_files(lake: Lake, files: DataFrame, path: str | None = None, table: s
     replaces the folder and the binding, so rows are never added twice.
     """
     archived = archive_files(lake, files)
-    rows = X.read_exports(archived)
+    decoded = X.decode_exports(archived).checkpoint()  # read for the rows and for the report
     target = path or lake.path(INGESTED_FOLDER)
-    rows.write.mode("overwrite").parquet(target)
-    lake.overwrite(file_audit(archived).where(F.col("rows") == 0), EMPTY_FILES_TABLE)
+    X.listing_rows(decoded).write.mode("overwrite").parquet(target)
+    lake.overwrite(file_audit(archived, decoded).where(F.col("rows") == 0), EMPTY_FILES_TABLE)
     name = register_table(lake.spark, lake.database, table, target)
     return lake.spark.read.table(name)
 

@@ -270,7 +270,11 @@ def file_statuses(decoded: DataFrame) -> DataFrame:
     )
 
 
+def decode_exports(files: DataFrame) -> DataFrame:
+    """Listing rows and per-file status rows of every CSV, workbook and Parquet export; other files add nothing."""
+    csv, xlsx, parquet = (decode_files(files, k) for k in ("csv", "xlsx", "parquet"))
+    return csv.unionByName(xlsx).unionByName(parquet)
+
+
 def read_exports(files: DataFrame) -> DataFrame:
-    """Listing rows of every CSV, workbook and Parquet export; other files add nothing."""
-    parts = [listing_rows(decode_files(files, k)) for k in ("csv", "xlsx", "parquet")]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return listing_rows(decode_exports(files))
