@@ -13,6 +13,9 @@ level of each categorical term. Inputs are bound by column name.
 * ``version_error_sums`` measures many versions over the same rows in one scan:
   each Arrow batch is scored against every version as a matrix and reduced to
   per-version sums before anything leaves the task.
+* ``finite_versions`` tells which versions give every row a finite price. A price is never
+  larger than the sum of a version's weights times the largest values in the rows, so only
+  versions for which that sum is not a finite number are scored row by row.
 """
 
 from __future__ import annotations
@@ -35,6 +38,8 @@ INLINE_LEVELS = 64
 BROADCAST_LEVEL_ROWS = 2_000_000
 # Dense version x level cells shipped to tasks in one pass of the multi-version scorer.
 MAX_CELLS_PER_PASS = 20_000_000
+# Sums of numbers whose sizes add up to less than this can't overflow, in whatever order they are added.
+SAFE_SUM = 1e300
 
 
 def clean_weights(weights: DataFrame) -> DataFrame:
@@ -276,6 +281,21 @@ def version_error_sums(rows: DataFrame, weights: DataFrame, label: str = L.LABEL
     )
 
 
+def finite_versions(rows: DataFrame, weights: DataFrame, numeric: Sequence[str] = L.NUMERIC_FEATURES) -> DataFrame:
+    """``model_name``, ``version`` and ``finite``: whether the version's price of every row is a finite number."""
+    largest = rows.agg(*[F.max(F.abs(F.col(c).cast("double"))).alias(c) for c in numeric]).first()
+    size = F.lit(1.0)
+    for c in numeric:
+        value = F.greatest(F.lit(largest[c]).cast("double"), F.abs("fill_value"), F.lit(1.0))
+        size = F.when(F.col("term") == c, value).otherwise(size)
+    # A missing weight counts as not a number, so its version is scored.
+    bound = F.sum(F.coalesce(F.abs("weight"), F.lit(float("nan"))) * size)
+    versions = weights.groupBy(*VERSION_KEYS).agg((bound < SAFE_SUM).alias("finite"))
+    doubtful = weights.join(versions.where(~F.col("finite")), VERSION_KEYS, "left_semi")
+    scored = version_error_sums(rows, doubtful, numeric=numeric)
+    return versions.where("finite").unionByName(scored.select(*VERSION_KEYS, (F.col("non_finite") == 0).alias("finite")))
+
+
 def error_metrics(sums: DataFrame, rows: DataFrame, label: str = L.LABEL) -> DataFrame:
     """MAE, MSE, RMSE and R squared per version from ``version_error_sums``.
 

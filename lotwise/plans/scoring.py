@@ -195,8 +195,7 @@ def price_error_by_make(spark: SparkSession, root: str, model_name: str = BASELI
 def version_predicts(spark: SparkSession, root: str) -> DataFrame:
     """predicts per model version: 1 when it has weights and every silver row scores finite."""
     versions = read_table(spark, root, MODEL_VERSIONS).select("model_name", "version").distinct()
-    sums = linear.version_error_sums(silver_listings(spark, root), _weights(spark, root))
-    ok = sums.select("model_name", "version", (F.col("non_finite") == 0).alias("finite"))
+    ok = linear.finite_versions(silver_listings(spark, root), _weights(spark, root))
     return versions.join(ok, ["model_name", "version"], "left").select(
         "model_name", "version",
         F.when(F.coalesce(F.col("finite"), F.lit(False)), 1).otherwise(0).alias("predicts"),

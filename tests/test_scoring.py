@@ -60,3 +60,22 @@ def test_inline_broadcast_and_shuffled_levels_score_alike(spark, monkeypatch):
     plans.append(scoring.score_listings_by_version(spark, root))
     results = [rows_of(p.select("uid", "predictions").collect(), digits=9) for p in plans]
     assert results[0] and results[0] == results[1] == results[2]
+
+
+def test_only_versions_that_might_overflow_are_scored(spark, monkeypatch):
+    rows = spark.createDataFrame([(10, 2015, "Toyota", 5)], "Mileage int, YOM int, Make string, Price long").selectExpr(
+        "*", "'x' Used", "'x' City", "'x' Color", "'x' Transmission", "'x' Model", "'x' Area")
+    weights = [("m", 1, "Mileage", None, -3.0, 7.0), ("m", 1, "Make", "Toyota", 9.0, None), ("m", 2, "Make", "Toyota", float("inf"), None),
+               ("m", 3, "Make", "Other", float("inf"), None), ("m", 4, "Mileage", None, 1e308, None), ("m", 5, "Make", "Toyota", None, None)]
+    weights = spark.createDataFrame(weights, "model_name string, version int, term string, level string, weight double, fill_value double")
+    scored = []
+    sums = scoring.linear.version_error_sums
+
+    def watched(rows, weights, **kwargs):
+        scored.extend(sorted(r.version for r in weights.select("version").distinct().collect()))
+        return sums(rows, weights, **kwargs)
+
+    monkeypatch.setattr(scoring.linear, "version_error_sums", watched)
+    found = {r.version: r.finite for r in scoring.linear.finite_versions(rows, weights).collect()}
+    assert found == {1: True, 2: False, 3: True, 4: False, 5: False}
+    assert scored == [2, 3, 4, 5]
