@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.operators import registry as R
+from lotwise.operators.linear import SAFE_SUM
 from lotwise.operators.ranking import number_within
 from lotwise.operators.trees import read_leaves, tree_prediction
 from lotwise.plans.lake import Lake, open_lake, table_of_source
@@ -35,10 +36,16 @@ def is_finite(value: Column) -> Column:
 
 
 def trees_that_predict(silver: DataFrame, trees: DataFrame, versions: DataFrame) -> DataFrame:
-    """Of the tree ensembles in ``versions``, those with a finite prediction for every listing."""
-    wanted = trees.join(versions, VERSION, "left_semi").select(*VERSION).distinct().collect()
-    good = [tuple(v) for v in wanted if silver.where(~is_finite(tree_prediction(read_leaves(trees, *v)))).isEmpty()]
-    return silver.sparkSession.createDataFrame(good, "model_name string, version int")
+    """Of the tree ensembles in ``versions``, those with a finite prediction for every listing.
+
+    A prediction adds up some of the leaves, so it is finite for every listing if the sizes of all
+    leaves have a finite sum. Only the other ensembles are scored.
+    """
+    sums = trees.join(versions, VERSION, "left_semi").groupBy(*VERSION).agg(
+        F.coalesce(F.sum(F.abs("value")) < SAFE_SUM, F.lit(True)).alias("finite"))
+    doubtful = sums.where(~F.col("finite")).select(*VERSION).collect()
+    good = [tuple(v) for v in doubtful if silver.where(~is_finite(tree_prediction(read_leaves(trees, *v)))).isEmpty()]
+    return sums.where("finite").select(*VERSION).union(silver.sparkSession.createDataFrame(good, "model_name string, version int"))
 
 
 def check_staged(spark: SparkSession, root: str, staged: DataFrame) -> DataFrame:

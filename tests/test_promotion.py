@@ -59,3 +59,13 @@ def test_trees_must_give_finite_prices(spark):
                                           "path array<struct<feature string, op string, threshold double, level string>>")
     versions = trees.where("model_name = 'm'").select("model_name", "version")
     assert promotion.trees_that_predict(spark.range(3), trees, versions).collect() == [("m", 1)]
+
+
+def test_finite_trees_are_not_scored(spark, monkeypatch):
+    leaves = [("m", v, 0, 0, value, []) for v, value in [(1, 5.0), (2, None), (3, math.inf)]]
+    trees = spark.createDataFrame(leaves, "model_name string, version int, tree int, leaf int, value double, "
+                                          "path array<struct<feature string, op string, threshold double, level string>>")
+    scored, read_leaves = [], promotion.read_leaves
+    monkeypatch.setattr(promotion, "read_leaves", lambda trees, *version: scored.append(version) or read_leaves(trees, *version))
+    good = promotion.trees_that_predict(spark.range(3), trees, trees.select("model_name", "version")).collect()
+    assert sorted(good) == [("m", 1), ("m", 2)] and scored == [("m", 3)]
