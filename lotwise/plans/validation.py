@@ -140,8 +140,8 @@ def validate_versions(spark: SparkSession, root: str, named: DataFrame) -> DataF
     """Checks for (model_name, version text) pairs: exists, predicts and the three audit flags.
 
     A version exists when model_versions holds the name and a version whose
-    plain decimal text equals the given text. Scoring covers only the versions
-    named, each over every silver row.
+    plain decimal text equals the given text. Only the versions named are
+    checked, each for every silver row.
     """
     versions = read_table(spark, root, MODEL_VERSIONS).select(
         "model_name", F.col("version").alias("version_number")
@@ -154,10 +154,9 @@ def validate_versions(spark: SparkSession, root: str, named: DataFrame) -> DataF
     wanted = matched.where(F.col("version_number").isNotNull()).select(
         "model_name", F.col("version_number").alias("version")).distinct()
     weights = _weights(spark, root).join(wanted, ["model_name", "version"], "left_semi")
-    sums = linear.version_error_sums(silver_listings(spark, root), weights)
-    predicts = wanted.join(sums.select("model_name", "version", "non_finite"), ["model_name", "version"], "left") \
-        .select("model_name", "version",
-                F.when(F.coalesce(F.col("non_finite") == 0, F.lit(False)), 1).otherwise(0).alias("predicts"))
+    finite = linear.finite_versions(silver_listings(spark, root), weights)
+    predicts = wanted.join(finite, ["model_name", "version"], "left") \
+        .select("model_name", "version", F.when(F.coalesce("finite", F.lit(False)), 1).otherwise(0).alias("predicts"))
     checks = predicts.join(_audits(spark, root), ["model_name", "version"], "left") \
         .withColumnRenamed("version", "version_number")
     out = matched.join(checks, ["model_name", "version_number"], "left")
