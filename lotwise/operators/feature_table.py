@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from lotwise.functions import listing as L
 
@@ -20,15 +21,25 @@ FEATURE_TABLE_DESCRIPTION = (
 )
 
 
+def _short_key(rows: DataFrame, key: str) -> tuple[Column, Column]:
+    """The key as bytes where it is a hash in hexadecimal digits, which halves it, and as it is elsewhere; the other one is null."""
+    if rows.schema[key].dataType != StringType():
+        return F.lit(None).cast("binary").alias("_bytes"), F.col(key).alias("_plain")
+    packed = F.when(F.lower(F.hex(F.unhex(key))) == F.col(key), F.unhex(key))
+    return packed.alias("_bytes"), F.when(packed.isNull(), F.col(key)).alias("_plain")
+
+
 def key_agreement(rows: DataFrame, key: str = L.KEY, columns: Sequence[str] = L.SILVER_COLUMNS) -> DataFrame:
     """Per key: the row (when all rows agree), row count and whether the rows conflict."""
-    whole = F.struct(*[F.col(c) for c in columns])
-    return rows.groupBy(key).agg(
-        F.min(whole).alias("_lo"), F.max(whole).alias("_hi"), F.count(F.lit(1)).alias("rows")
-    ).select(
+    textual = rows.schema[key].dataType == StringType()
+    whole_key = F.coalesce(F.lower(F.hex("_bytes")), "_plain") if textual else F.col("_plain")
+    rest = F.struct(*[F.col(c) for c in columns if c != key])
+    return rows.groupBy(*_short_key(rows, key)).agg(
+        F.min(rest).alias("_lo"), F.max(rest).alias("_hi"), F.count(F.lit(1)).alias("rows")
+    ).withColumn(key, whole_key).select(
         key, "rows",
         (F.col("_lo") != F.col("_hi")).alias("conflict"),
-        F.col("_lo").alias("row"),
+        F.struct(*[F.col(key) if c == key else F.col(f"_lo.{c}").alias(c) for c in columns]).alias("row"),
     )
 
 
@@ -48,7 +59,7 @@ def check_key(table: DataFrame, key: str = L.KEY) -> None:
     stats = table.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.col(key)).alias("non_null"),
-        F.count_distinct(F.col(key)).alias("distinct"),
+        F.count_distinct(F.when(F.col(key).isNotNull(), F.struct(*_short_key(table, key)))).alias("distinct"),
     ).first()
     if stats["non_null"] != stats["rows"] or stats["distinct"] != stats["rows"]:
         raise ValueError(f"key {key} is null or repeated: {stats.asDict()}")
