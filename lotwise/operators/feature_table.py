@@ -43,11 +43,14 @@ def key_agreement(rows: DataFrame, key: str = L.KEY, columns: Sequence[str] = L.
     )
 
 
+def table_columns(key: str = L.KEY, columns: Sequence[str] = L.SILVER_COLUMNS) -> list[str]:
+    return [key, *[c for c in columns if c != key]]
+
+
 def keyed_rows(rows: DataFrame, key: str = L.KEY, columns: Sequence[str] = L.SILVER_COLUMNS) -> DataFrame:
     """One row per key whose rows are identical, with the columns in ``columns`` order."""
     agreed = key_agreement(rows, key, columns).where(~F.col("conflict"))
-    ordered = [key, *[c for c in columns if c != key]]
-    return agreed.select(*[F.col(f"row.{c}").alias(c) for c in ordered])
+    return agreed.select(*[F.col(f"row.{c}").alias(c) for c in table_columns(key, columns)])
 
 
 def conflicting_keys(rows: DataFrame, key: str = L.KEY, columns: Sequence[str] = L.SILVER_COLUMNS) -> DataFrame:

@@ -29,18 +29,19 @@ def feature_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_feature_table(lake: Lake, silver: DataFrame) -> DataFrame:
-    """Write the feature table keyed by uid, and the conflicting keys beside it.
+    """Write the feature table keyed by uid, and the conflicting keys beside it, in one pass over silver.
 
     The key is checked (never null, never repeated) before the table is bound;
     the description and key are stored as table properties.
     """
-    rows = FT.keyed_rows(silver)
-    lake.overwrite(FT.conflicting_keys(silver), CONFLICTS_TABLE)
-    table = lake.overwrite(
-        rows, FEATURE_TABLE,
+    columns = FT.table_columns()
+    groups = FT.key_agreement(silver).select("rows", "conflict", *[f"row.{c}" for c in columns])
+    table, conflicts = lake.overwrite_split(
+        groups, "conflict", FEATURE_TABLE, columns,
         comment=FT.FEATURE_TABLE_DESCRIPTION,
         properties={"primary_key": "uid"},
     )
+    lake.overwrite(conflicts.select("uid", "rows"), CONFLICTS_TABLE)
     FT.check_key(table)
     return table
 

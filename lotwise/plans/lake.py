@@ -11,9 +11,10 @@ import zlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotwise.session import job_folder
-from lotwise.sources.catalog import ensure_database, overwrite_table
+from lotwise.sources.catalog import bind_folder, ensure_database, new_version, overwrite_table
 
 DEFAULT_DATABASE = "lotwise_lake"
 
@@ -34,6 +35,17 @@ class Lake:
         overwrite_table(df, self.name(table), self.path(table), **kwargs)
         return self.spark.read.table(self.name(table))
 
+    def overwrite_split(self, df: DataFrame, flag: str, table: str, columns: list[str], **kwargs) -> tuple[DataFrame, DataFrame]:
+        """Compute ``df`` once and make ``columns`` of its rows without ``flag`` the table; returns it and the flagged rows."""
+        folder = new_version(self.path(table))
+        df.write.partitionBy(flag).parquet(folder)
+        written = self.spark.read.schema(df.schema).parquet(folder)
+        kept = written.where(~F.col(flag)).select(*columns)
+        if kept.isEmpty():
+            return self.overwrite(kept, table, **kwargs), written.where(flag)
+        bind_folder(self.spark, self.name(table), f"{folder}/{flag}=false", kept.schema, **kwargs)
+        return self.read(table), written.where(flag)
+
     def read(self, table: str) -> DataFrame:
         return self.spark.read.table(self.name(table))
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def quote_name(name: str) -> str:
@@ -40,14 +41,24 @@ def overwrite_table(df: DataFrame, name: str, path: str, fmt: str = "parquet",
     The rows go to a new folder beside ``path``. Only if the columns change is the name
     unbound for a moment; the old rows are still in their folder then.
     """
-    spark = df.sparkSession
-    folder = f"{path}.versions/{uuid.uuid4().hex}"
+    folder = new_version(path)
     df.write.format(fmt).mode("errorifexists").save(folder)
-    if spark.catalog.tableExists(name) and spark.read.table(name).schema.simpleString() == df.schema.simpleString():
+    bind_folder(df.sparkSession, name, folder, df.schema, fmt, comment, properties)
+
+
+def new_version(path: str) -> str:
+    """A folder of its own for a table's next rows."""
+    return f"{path}.versions/{uuid.uuid4().hex}"
+
+
+def bind_folder(spark: SparkSession, name: str, folder: str, schema: StructType, fmt: str = "parquet",
+                comment: str | None = None, properties: dict[str, str] | None = None) -> None:
+    """Point a table at the written rows in ``folder``."""
+    if spark.catalog.tableExists(name) and spark.read.table(name).schema.simpleString() == schema.simpleString():
         spark.sql(f"ALTER TABLE {quote_name(name)} SET LOCATION '{folder}'")
     else:
         spark.sql(f"DROP TABLE IF EXISTS {quote_name(name)}")
-        spark.catalog.createTable(name, path=folder, source=fmt, schema=df.schema)
+        spark.catalog.createTable(name, path=folder, source=fmt, schema=schema)
     spark.sql(f"REFRESH TABLE {quote_name(name)}")
     if comment is not None or properties:
         props = dict(properties or {})
