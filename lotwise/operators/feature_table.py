@@ -29,20 +29,31 @@ def _short_key(rows: DataFrame, key: str) -> tuple[Column, Column]:
     return packed.alias("_bytes"), F.when(packed.isNull(), F.col(key)).alias("_plain")
 
 
-def key_agreement(rows: DataFrame, key: str = L.KEY, columns: Sequence[str] = L.SILVER_COLUMNS) -> DataFrame:
-    """Per key: the row (when all rows agree), row count and whether the rows conflict."""
+def _whole_key(rows: DataFrame, key: str) -> Column:
+    """The key as it was before ``_short_key``."""
     textual = rows.schema[key].dataType == StringType()
-    whole_key = F.coalesce(F.lower(F.hex("_bytes")), "_plain") if textual else F.col("_plain")
+    return F.coalesce(F.lower(F.hex("_bytes")), "_plain") if textual else F.col("_plain")
+
+
+def key_agreement(rows: DataFrame, key: str = L.KEY, columns: Sequence[str] = L.SILVER_COLUMNS, within: Sequence[str] = ()) -> DataFrame:
+    """Per key, and per value of ``within``: the row (when all rows agree), row count and whether the rows conflict."""
     rest = F.struct(*[F.col(c) for c in columns if c != key])
-    return rows.groupBy(*_short_key(rows, key)).agg(
+    return rows.groupBy(*_short_key(rows, key), *within).agg(
         F.min(rest).alias("_lo"), F.max(rest).alias("_hi"), F.count(F.lit(1)).alias("rows")
-    ).withColumn(key, whole_key).select(
-        key, "rows",
+    ).withColumn(key, _whole_key(rows, key)).select(
+        key, *within, "rows",
         (F.col("_lo") != F.col("_hi")).alias("conflict"),
         F.struct(*[F.col(key) if c == key else F.col(f"_lo.{c}").alias(c) for c in columns]).alias("row"),
     )
 
 
+def last_per_key(rows: DataFrame, order: str, key: str = L.KEY) -> DataFrame:
+    """Each key's row of the greatest ``order``, of which a key has no value twice."""
+    best = F.max(F.struct(order, *[c for c in rows.columns if c not in (key, order)])).alias("_best")
+    found = rows.groupBy(*_short_key(rows, key)).agg(best)
+    return found.select(*[_whole_key(rows, key).alias(c) if c == key else F.col(f"_best.{c}").alias(c) for c in rows.columns])
+
+
 def table_columns(key: str = L.KEY, columns: Sequence[str] = L.SILVER_COLUMNS) -> list[str]:
     return [key, *[c for c in columns if c != key]]
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.functions import listing as L
-from lotwise.operators.feature_table import key_agreement
+from lotwise.operators.feature_table import key_agreement, last_per_key, table_columns
 
 LISTING_KEY = "listing_id"
 LISTING_COLUMNS = [
@@ -52,18 +52,21 @@ def merge_feature_batch(table: DataFrame, batch_silver: DataFrame, key: str = L.
     return kept.unionByName(incoming)
 
 
+def agreement_by_batch(silver: DataFrame, batch_col: str, key: str = L.KEY,
+                       columns: Sequence[str] = L.SILVER_COLUMNS) -> DataFrame:
+    """One row per batch and key: the row, how many rows it has (``rows``), and whether they differ (``conflict``)."""
+    groups = key_agreement(silver, key, columns, within=[batch_col])
+    return groups.select(*[F.col(f"row.{c}").alias(c) for c in table_columns(key, columns)], batch_col, "rows", "conflict")
+
+
 def latest_agreed(silver: DataFrame, batch_col: str, key: str = L.KEY,
                   columns: Sequence[str] = L.SILVER_COLUMNS) -> DataFrame:
     """Each key's row of the last batch in which its rows agreed, with that batch in ``batch_col``.
 
     This is what merging batch after batch, in order, leaves of each key.
     """
-    whole = F.struct(*[F.col(c) for c in columns])
-    per_batch = silver.groupBy(key, batch_col).agg(F.min(whole).alias("lo"), F.max(whole).alias("hi"))
-    agreed = per_batch.where(F.col("lo") == F.col("hi"))
-    latest = agreed.groupBy(key).agg(F.max(F.struct(F.col(batch_col).alias("batch"), F.col("lo").alias("row"))).alias("r"))
-    ordered = [key, *[c for c in columns if c != key]]
-    return latest.select(*[F.col(f"r.row.{c}").alias(c) for c in ordered], F.col("r.batch").alias(batch_col))
+    agreed = agreement_by_batch(silver, batch_col, key, columns).where(~F.col("conflict")).drop("rows", "conflict")
+    return last_per_key(agreed, batch_col, key)
 
 
 def upsert_agreed(table: DataFrame, batches: DataFrame, batch_col: str, key: str = L.KEY) -> DataFrame:
@@ -81,13 +84,3 @@ def merged_by_batches(silver: DataFrame, batch_col: str, key: str = L.KEY,
                       columns: Sequence[str] = L.SILVER_COLUMNS) -> DataFrame:
     """The table after merging every batch in ``batch_col`` order, in one pass."""
     return latest_agreed(silver, batch_col, key, columns).drop(batch_col)
-
-
-def batch_conflicts(silver: DataFrame, batch_col: str, key: str = L.KEY,
-                    columns: Sequence[str] = L.SILVER_COLUMNS) -> DataFrame:
-    whole = F.struct(*[F.col(c) for c in columns])
-    return (
-        silver.groupBy(batch_col, key).agg(F.min(whole).alias("lo"), F.max(whole).alias("hi"),
-                                           F.count(F.lit(1)).alias("rows"))
-        .where(F.col("lo") != F.col("hi")).select(batch_col, key, "rows")
-    )

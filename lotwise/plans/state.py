@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotwise.functions import listing as L
 from lotwise.operators import listing_state as LS
 from lotwise.operators import profiling as P
 from lotwise.operators.cleaning import build_silver
+from lotwise.operators.feature_table import last_per_key, table_columns
 from lotwise.plans.features import FEATURE_TABLE
 from lotwise.plans.lake import Lake, open_lake, table_of_source
 from lotwise.plans.listings import raw_listings, silver_listings, silver_listings_sql
 
 LATEST_LISTINGS_TABLE = "listings_current"
+BATCHES_TABLE = "listing_feature_batches"
 BATCH_CONFLICTS_TABLE = "listing_feature_batch_conflicts"
 
 # DuckDB statements over the raw tables that state what these jobs return.
@@ -88,8 +91,14 @@ def merge_latest_listings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_feature_batches(lake: Lake, silver: DataFrame, batch_col: str, table: str) -> DataFrame:
-    """Upsert batches of silver rows into a stored feature table, by uid; returns it without ``batch_col``."""
-    batches = LS.latest_agreed(silver, batch_col)
+    """Upsert batches of silver rows into a stored feature table, by uid; returns it without ``batch_col``.
+
+    The keys whose rows differ within a batch are reported, and left as they are.
+    """
+    agreed, conflicts = lake.overwrite_split(
+        LS.agreement_by_batch(silver, batch_col), "conflict", BATCHES_TABLE, [*table_columns(), batch_col])
+    lake.overwrite(conflicts.select(batch_col, L.KEY, "rows"), BATCH_CONFLICTS_TABLE)
+    batches = last_per_key(agreed, batch_col)
     if lake.spark.catalog.tableExists(lake.name(table)):
         batches = LS.upsert_agreed(lake.read(table), batches, batch_col)
     return lake.overwrite(batches, table).drop(batch_col)
@@ -100,9 +109,7 @@ def upsert_listing_features(spark: SparkSession, root: str) -> DataFrame:
     silver = build_silver(raw_listings(spark, root), keep=("scraped_at",)).withColumn(
         "batch_month", F.date_format("scraped_at", "yyyy-MM")
     )
-    lake = open_lake(spark)
-    lake.overwrite(LS.batch_conflicts(silver, "batch_month"), BATCH_CONFLICTS_TABLE)
-    return merge_feature_batches(lake, silver, "batch_month", table_of_source(f"{FEATURE_TABLE}_monthly", root))
+    return merge_feature_batches(open_lake(spark), silver, "batch_month", table_of_source(f"{FEATURE_TABLE}_monthly", root))
 
 
 def profile_listings(spark: SparkSession, root: str) -> DataFrame:

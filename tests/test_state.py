@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from table_helpers import assert_same_rows, duck_views, scale_dir
+from lotwise.functions import listing as L
 from lotwise.operators import listing_state as LS
 from lotwise.operators.cleaning import build_silver
 from lotwise.plans import state
@@ -53,6 +54,24 @@ def test_replayed_batches_change_nothing(spark, tmp_path):
     assert sorted(map(str, current.collect())) == sorted(map(str, LS.latest_per_listing(raw).collect()))
 
 
+def test_conflicts_of_a_batch_are_reported_once_per_batch(spark, tmp_path):
+    row = {c: "x" for c in L.SILVER_COLUMNS} | {"YOM": 1, "Mileage": 2}
+    rows = [("a", "1", 5), ("a", "2", 6), ("a", "2", 7), ("b", "1", 5), ("b", "2", 6), ("c", "1", 1), ("c", "1", 2)]
+    silver = spark.createDataFrame([{**row, "uid": k, "m": m, "Price": p} for k, m, p in rows])
+    reads = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    lake = open_lake(spark, "batch_conflicts", str(tmp_path / "lake"))
+    merged = state.merge_feature_batches(lake, silver.mapInArrow(seen, silver.schema), "m", "features")
+    assert reads.value == len(rows)
+    assert sorted((r.uid, r.Price) for r in merged.collect()) == [("a", 5), ("b", 6)]
+    assert sorted(map(tuple, lake.read(state.BATCH_CONFLICTS_TABLE).collect())) == [("1", "c", 2), ("2", "a", 2)]
+
+
 def test_approximate_aggregates_within_bounds(spark, duck):
     root = scale_dir("0.1")
     duck_views(duck, root)
