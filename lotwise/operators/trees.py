@@ -17,6 +17,7 @@ with the listings.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterator, Sequence
 from math import factorial
 from typing import NamedTuple
@@ -30,6 +31,7 @@ from lotwise.functions import listing as L
 
 LEAF_KEYS = ["model_name", "version", "tree", "leaf"]
 _OPPOSITE = {"<=": ">", ">": "<=", "=": "!=", "!=": "="}
+_COMPARE = {"<=": operator.le, ">": operator.gt, "=": operator.eq, "!=": operator.ne}
 
 
 class Condition(NamedTuple):
@@ -110,22 +112,25 @@ class _Patterns:
                 tests[c.feature] = tests.get(c.feature, frozenset()) | {c}
             self.features.append([(L.MODEL_FEATURES.index(f), test) for f, test in tests.items()])
             self.tests.update((test, f) for f, test in tests.items())
+        self.columns = sorted(set(self.tests.values()))
         sizes = np.array([1 << len(f) for f in self.features], np.int64)
         self.first = np.concatenate(([0], np.cumsum(sizes)))
 
     def of(self, rows: pd.DataFrame) -> Iterator[np.ndarray]:
-        """For each leaf, every row's pattern."""
+        """For each leaf, every row's pattern. Conditions are tested once for each distinct value."""
+        values = {f: pd.factorize(rows[f]) for f in self.columns}
         met = {}
         for test, feature in self.tests.items():
-            column = rows[feature]
-            met[test] = column.notna().to_numpy()
+            codes, distinct = values[feature]
+            fits = np.ones(len(distinct) + 1, np.int64)
+            fits[-1] = 0  # missing values have the code -1
             for c in test:
-                one = {"<=": column.le, ">": column.gt, "=": column.eq, "!=": column.ne}[c.op](c.operand)
-                met[test] &= one.fillna(False).to_numpy(bool)
+                fits[:-1] &= _COMPARE[c.op](distinct, c.operand)
+            met[test] = fits[codes]
         for features in self.features:
             pattern = np.zeros(len(rows), np.int64)
             for bit, (_, test) in enumerate(features):
-                pattern += met[test].astype(np.int64) << bit
+                pattern += met[test] << bit
             yield pattern
 
 
@@ -177,14 +182,14 @@ def tree_attributions(rows: DataFrame, background: DataFrame, leaves: Sequence[L
     """
     patterns = _Patterns(leaves)
     counts = pattern_counts(background, patterns)
-    tables = [_pattern_values(v, counts[a:z]) for v, a, z in zip(patterns.values, patterns.first, patterns.first[1:])]
+    tables = [np.ascontiguousarray(_pattern_values(v, counts[a:z]).T) for v, a, z in zip(patterns.values, patterns.first, patterns.first[1:])]
 
     def explain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             phi = np.zeros((len(L.MODEL_FEATURES), len(batch)))
             for features, table, pattern in zip(patterns.features, tables, patterns.of(batch)):
                 for column, (feature, _) in enumerate(features):
-                    phi[feature] += table[pattern, column]
+                    phi[feature] += table[column].take(pattern)
             yield pd.DataFrame({key: batch[key], **dict(zip((f"_{f}" for f in L.MODEL_FEATURES), phi))})
 
     key_type = rows.schema[key].dataType.simpleString()

@@ -2,10 +2,12 @@ import itertools
 import random
 from math import factorial
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from lotwise.functions import listing as L
+from lotwise.operators import trees
 from lotwise.operators.trees import read_leaves, tree_attributions, tree_prediction
 
 ROWS = "uid string, Mileage int, YOM int, Make string, Used string, City string, Color string, Transmission string, Model string, Area string"
@@ -106,3 +108,11 @@ def test_versions_without_leaves_predict_nothing(spark):
     rows = spark.createDataFrame(made_up_listings(2, 1), ROWS)
     assert leaves == [] and {r[0] for r in rows.select(tree_prediction(leaves)).collect()} == {0.0}
     assert tree_attributions(rows, rows, leaves).agg(F.max(F.abs("phi"))).first()[0] == 0
+
+
+def test_conditions_are_tested_once_for_each_distinct_value(monkeypatch):
+    tested = []
+    monkeypatch.setitem(trees._COMPARE, "=", lambda values, operand: tested.append(len(values)) or values == operand)
+    leaf = trees.Leaf(0, 1.0, (trees.Condition("Make", "=", "Lada"),))
+    found, = trees._Patterns([leaf]).of(pd.DataFrame({"Make": ["Lada", "Toyota", None] * 100}))
+    assert found.tolist() == [1, 0, 0] * 100 and tested == [2]
