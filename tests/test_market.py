@@ -51,3 +51,8 @@ def test_late_rows_split_and_join_periods(spark, tmp_path):
     assert add(("1", None, 10), ("5", None, 10)) == [(10, "1", None)]
     assert add(("3", None, 8), ("4", None, None)) == [(10, "1", "3"), (8, "3", "5"), (10, "5", None)]
     assert add(("3", "2", 10)) == [(10, "1", None)]  # posted later, so it counts
+
+
+def test_comparables_carry_the_key_as_bytes(spark):
+    found = market.comparable_listing_prices(spark, scale_dir("0.001"))
+    assert "unhex(uid" in found._jdf.queryExecution().optimizedPlan().toString()
