@@ -62,3 +62,9 @@ def test_a_failed_replacement_leaves_the_old_table(spark, tmp_path, monkeypatch,
     assert sorted(r.id for r in lake.read("numbers").collect()) == [1, 2, 3, 4, 5]
     lake.overwrite(spark.range(2).withColumn("more", F.lit("x")), "numbers")
     assert lake.read("numbers").columns == ["id", "more"]
+
+
+def test_bucket_files_are_packed_tightly(spark, tmp_path):
+    folder = str(tmp_path / "state")
+    sinks.upsert_buckets(spark.createDataFrame([(1, 5)], "k int, v int"), folder, ["k"], latest, 0)
+    assert all(name.endswith(".zstd.parquet") for name in sinks.read_buckets(spark, folder).inputFiles())
